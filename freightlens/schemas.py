@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _schema(ddl: str) -> str:
+    """Schemas are kept as DDL text: readers accept it directly and it needs no session to import."""
+    return ddl
 
 
 # Source extracts, as the loads receive them.
@@ -55,7 +56,7 @@ WAREHOUSE_SITES = _schema(
 )
 CARRIER_LIST = _schema("carrier_id STRING, name STRING, sla_tier STRING, updated_at TIMESTAMP")
 
-SOURCES: dict[str, T.StructType] = {
+SOURCES: dict[str, str] = {
     "order_feed": ORDER_FEED,
     "erp_order_extract": ERP_ORDER_EXTRACT,
     "shipment_extract": SHIPMENT_EXTRACT,
@@ -131,5 +132,5 @@ STAR_SCHEMA_DEFAULTS: dict[str, dict[str, str]] = {
 
 
 def star_schema(table: str) -> T.StructType:
-    """The Spark type of a star-schema table, NOT NULL markers included."""
-    return _schema(STAR_SCHEMA_DDL[table])
+    """The Spark type of a star-schema table, NOT NULL markers included (needs a session)."""
+    return T.StructType.fromDDL(STAR_SCHEMA_DDL[table])
