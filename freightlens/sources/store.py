@@ -53,6 +53,13 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str | Sequenc
     return append_table(df, path)
 
 
+def quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> int:
+    """Keep rejected rows with their reasons; rejecting the same row again stores nothing new."""
+    key = F.md5(F.to_json(F.struct(*rejected.columns)))
+    stamped = rejected.withColumns({"quarantine_key": key, "quarantined_at": F.current_timestamp()})
+    return append_new(spark, stamped, path, "quarantine_key")
+
+
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
