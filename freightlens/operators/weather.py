@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import utc_date
+from freightlens.operators.selection import rows_where
 
 # JSON number types as reported by schema_of_variant.
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -65,7 +66,7 @@ SNAPSHOT_COLUMNS = ["location_id", "timestamp", "temp_c", "humidity_pct", "wind_
 
 def weather_json_flatten(responses: DataFrame) -> DataFrame:
     """Accepted responses as typed weather snapshots in metric units."""
-    return weather_parse(responses).where("accepted").select(*SNAPSHOT_COLUMNS)
+    return rows_where(weather_parse(responses), F.col("accepted"), SNAPSHOT_COLUMNS)
 
 
 def weather_daily_summary(snapshots: DataFrame) -> DataFrame:

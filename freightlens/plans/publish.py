@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightlens.functions.dates import utc_date
 from freightlens.operators import conform, demand, dimensions as dims, facts, kpi, messages, shipments, weather
 from freightlens.operators.calendars import dim_time
+from freightlens.operators.selection import rows_where
 from freightlens.schemas import STAR_SCHEMA_DDL, STAR_SCHEMA_DEFAULTS, star_schema
 from freightlens.session import run_folder
 from freightlens.sources import store
@@ -94,8 +95,9 @@ def _curated(name: str, df: DataFrame) -> DataFrame:
         return conform.shipment_conform(df).where("is_valid").drop("is_valid", "errors")
     if name == "telemetry_messages":
         decoded = messages.telemetry_json_decode(df)
-        return decoded.where("accepted").drop("accepted", "reason")
-    return weather.weather_parse(df).where("accepted").drop("accepted", "reason", "body")
+        return rows_where(decoded, F.col("accepted"), ["topic", "received_at", *messages.DECODED_COLUMNS])
+    parsed = weather.weather_parse(df)
+    return rows_where(parsed, F.col("accepted"), [*weather.SNAPSHOT_COLUMNS, "http_status"])
 
 
 def land_zones(spark: SparkSession, name: str, extract: DataFrame, root: str) -> None:

@@ -51,10 +51,9 @@ def start_telemetry_ingest(stream: DataFrame, sink: str, quarantine: str, checkp
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.telemetry_json_decode(batch).persist()
         try:
-            decoded.where("accepted").select("topic", *messages.DECODED_COLUMNS).write.mode("overwrite").parquet(
-                f"{sink}/batch_id={batch_id}")
-            decoded.where(~F.col("accepted")).select("topic", "received_at", "reason").write.mode("overwrite").parquet(
-                f"{quarantine}/batch_id={batch_id}")
+            messages.rows_where(decoded, F.col("accepted"), ["topic", *messages.DECODED_COLUMNS]).write.mode(
+                "overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            messages.rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
             decoded.unpersist()
 

@@ -3,13 +3,14 @@
 import pytest
 
 from freightlens import sql as oracle_sql
-from freightlens.plans import demand, fulfilment, telemetry, warehouse
+from freightlens.plans import demand, fulfilment, report, telemetry, warehouse
 from oracle import compare, duck_connection
 
 JOBS = {}
 for module in (fulfilment, demand, telemetry, warehouse):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
+JOBS["operations_report"] = report.operations_report_job
 
 NAMES = sorted(oracle_sql.load_all())
 
