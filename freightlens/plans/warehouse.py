@@ -131,14 +131,13 @@ def dq_key_resolution(spark: SparkSession, base: str) -> DataFrame:
     wh = dims.warehouse_dimension_history(read_table(spark, base, "warehouse_sites"))
     pr = dims.product_initial_load(read_table(spark, base, "product_catalog"))
     ca = dims.carrier_dimension(read_table(spark, base, "carrier_list"))
-    gates = [
-        quality.key_resolution(fo, "supplier_sk", sup, "supplier_sk", "fact_order.supplier_sk"),
-        quality.key_resolution(fo, "warehouse_sk", wh, "warehouse_sk", "fact_order.warehouse_sk"),
-        quality.key_resolution(fo, "product_sk", pr, "product_sk", "fact_order.product_sk"),
-        quality.key_resolution(fs, "carrier_sk", ca, "carrier_sk", "fact_shipment.carrier_sk"),
-        quality.key_resolution(fs, "origin_warehouse_sk", wh, "warehouse_sk", "fact_shipment.origin_warehouse_sk"),
-    ]
-    out = gates[0]
-    for g in gates[1:]:
-        out = out.unionByName(g)
-    return out
+    order_gates = quality.key_resolutions(fo, [
+        ("supplier_sk", sup, "supplier_sk", "fact_order.supplier_sk"),
+        ("warehouse_sk", wh, "warehouse_sk", "fact_order.warehouse_sk"),
+        ("product_sk", pr, "product_sk", "fact_order.product_sk"),
+    ])
+    shipment_gates = quality.key_resolutions(fs, [
+        ("carrier_sk", ca, "carrier_sk", "fact_shipment.carrier_sk"),
+        ("origin_warehouse_sk", wh, "warehouse_sk", "fact_shipment.origin_warehouse_sk"),
+    ])
+    return order_gates.unionByName(shipment_gates)

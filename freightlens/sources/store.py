@@ -94,6 +94,17 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: Se
     )
 
 
+def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under ``staging`` and read it back.
+
+    Later reads start from storage: shared work is not recomputed, and a
+    lost executor re-reads files instead of replaying the sources.
+    """
+    path = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_cursor(spark: SparkSession, path: str, source: str, value) -> None:
     """Store a load's cursor; called only after the load's write has succeeded."""
     spark.createDataFrame([(source, None if value is None else str(value))], "source STRING, cursor STRING").write.mode(
