@@ -24,14 +24,16 @@ def utc_wall_clock(ts: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros_of_day, midnight)
 
 
-def wall_clock_to_instant(ntz: Column | str) -> Column:
-    """A TIMESTAMP_NTZ read as UTC wall clock, turned into an instant."""
+def ntz_micros(ntz: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ wall-clock value."""
     c = _col(ntz)
     day = c.cast("date")
-    micros = F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY) + F.timestamp_diff(
-        "MICROSECOND", day.cast("timestamp_ntz"), c
-    )
-    return F.timestamp_micros(micros)
+    return F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY) + F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"), c)
+
+
+def wall_clock_to_instant(ntz: Column | str) -> Column:
+    """A TIMESTAMP_NTZ read as UTC wall clock, turned into an instant."""
+    return F.timestamp_micros(ntz_micros(ntz))
 
 
 def day_of_week(d: Column | str) -> Column:

@@ -20,6 +20,8 @@ def row_key(*cols: Column | str) -> Column:
 def surrogate_key(*cols: Column | str) -> Column:
     """A non-negative BIGINT key: the first 60 bits of the md5 of the values.
 
+    Pass times as epoch microseconds, not text, so any engine reproduces it.
+
     It needs no global ordering (unlike a sequence or ``row_number``), so it
     is computed per row in parallel and reproduced by any engine with md5.
     """

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import utc_date, utc_wall_clock
+from freightlens.functions.dates import ntz_micros, utc_date, utc_wall_clock
 from freightlens.functions.keys import surrogate_key
 
 DEFAULT_EFFECTIVE_AT = "2026-07-01 00:00:00"
@@ -124,7 +124,7 @@ def scd2_apply(incoming: DataFrame, dimension: DataFrame, effective_at=DEFAULT_E
         F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
     new = open_versions(tagged.where(F.col("change").isin("new", "changed")).select(*SUPPLIER_ATTRIBUTES), at)
-    new = new.withColumn("supplier_sk", surrogate_key("supplier_id", "effective_from")).select(*SUPPLIER_DIMENSION)
+    new = new.withColumn("supplier_sk", surrogate_key("supplier_id", ntz_micros("effective_from"))).select(*SUPPLIER_DIMENSION)
     return old.select(*SUPPLIER_DIMENSION).unionByName(new)
 
 
@@ -162,7 +162,7 @@ def scd2_history_replay(master: DataFrame, dimension: DataFrame) -> DataFrame:
     vw = Window.partitionBy("supplier_id").orderBy("effective_from")
     versions = versions.withColumns({
         "effective_to": F.lead("effective_from").over(vw),
-        "supplier_sk": surrogate_key("supplier_id", "effective_from"),
+        "supplier_sk": surrogate_key("supplier_id", ntz_micros("effective_from")),
     }).withColumn("is_current", F.col("effective_to").isNull())
     first_change = versions.groupBy("supplier_id").agg(F.min("effective_from").alias("_first"))
     old = dimension.join(first_change, "supplier_id", "left")
@@ -182,7 +182,7 @@ def product_initial_load(catalog: DataFrame, effective_at=DEFAULT_EFFECTIVE_AT)
         *PRODUCT_ATTRIBUTES[:-1], F.coalesce("is_cold_chain", F.lit(False)).alias("is_cold_chain")
     )
     out = open_versions(rows, _ntz(effective_at))
-    return out.select(surrogate_key("product_id", "effective_from").alias("product_sk"), *out.columns)
+    return out.select(surrogate_key("product_id", ntz_micros("effective_from")).alias("product_sk"), *out.columns)
 
 
 def warehouse_dimension_history(sites: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def warehouse_dimension_history(sites: DataFrame) -> DataFrame:
     versions = versions.withColumn("effective_to", F.lead("effective_from").over(vw)).withColumn(
         "is_current", F.col("effective_to").isNull()
     )
-    return versions.select(surrogate_key("warehouse_id", "effective_from").alias("warehouse_sk"), "warehouse_id",
+    return versions.select(surrogate_key("warehouse_id", ntz_micros("effective_from")).alias("warehouse_sk"), "warehouse_id",
                            *WAREHOUSE_TRACKED, "effective_from", "effective_to", "is_current")
 
 

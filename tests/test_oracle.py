@@ -3,14 +3,30 @@
 import pytest
 
 from freightlens import sql as oracle_sql
-from freightlens.plans import demand, fulfilment, report, telemetry, warehouse
+from freightlens.plans import demand, fulfilment, loads, publish, report, streams, telemetry, warehouse
 from oracle import compare, duck_connection
 
 JOBS = {}
 for module in (fulfilment, demand, telemetry, warehouse):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
-JOBS["operations_report"] = report.operations_report_job
+JOBS.update({
+    "operations_report": report.operations_report_job,
+    "erp_order_load": loads.erp_order_load_job,
+    "dq_row_count_ratio": loads.dq_row_count_ratio,
+    "shipment_load": loads.shipment_load_job,
+    "telemetry_load": loads.telemetry_load_job,
+    "weather_load": loads.weather_load_job,
+    "fact_append": publish.fact_append,
+    "fact_order_merge": publish.fact_order_merge,
+    "clustered_fact_write": publish.clustered_fact_write,
+    "metrics_publish": publish.metrics_publish,
+    "supplier_dimension_refresh": publish.supplier_dimension_refresh,
+    "demand_feature_build": publish.demand_feature_build,
+    "stream_telemetry_ingest": streams.stream_telemetry_ingest,
+    "stream_cold_chain_alerts": streams.stream_cold_chain_alerts,
+    "stream_telemetry_window_agg": streams.stream_telemetry_window_agg,
+})
 
 NAMES = sorted(oracle_sql.load_all())
 
@@ -26,9 +42,12 @@ def test_matches_sql(spark, sf001, duck, name):
     assert compare(df, duck, oracle_sql.load(name)) is None
 
 
-@pytest.mark.parametrize("name", ["kpi_summary", "cold_chain_excursions", "demand_features", "order_validate",
-                                  "scd2_new_records", "telemetry_window_agg", "weather_json_flatten"])
-def test_matches_sql_on_odd_rows(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    return duck_connection(str(data_dir / "odd"))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_odd_rows(spark, data_dir, odd_duck, name):
     odd = str(data_dir / "odd")
-    df = JOBS[name](spark, odd)
-    assert compare(df, duck_connection(odd), oracle_sql.load(name)) is None
+    assert compare(JOBS[name](spark, odd), odd_duck, oracle_sql.load(name)) is None
