@@ -104,6 +104,21 @@ def fact_weather_build(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str, spread: list[str]) -> DataFrame:
+    """Left equi-join on ``key`` that keeps a hot null-key group from landing in one task.
+
+    Null keys never match, yet they would all hash to one shuffle partition
+    (a gateway's readings carry no shipment).  Each null is replaced by a
+    salt spread over ``spread`` columns for the shuffle, and the join
+    condition still requires a non-null key, so nothing new matches.
+    """
+    salt = F.concat(F.lit("~null~"), F.xxhash64(*spread).cast("string"))
+    lhs = left.withColumn("_jk", F.coalesce(F.col(key), salt))
+    rhs = right.select(F.col(key).alias("_rk"), *[F.col(c) for c in right.columns if c != key])
+    joined = lhs.join(rhs, (F.col("_jk") == F.col("_rk")) & F.col(key).isNotNull(), "left")
+    return joined.drop("_jk", "_rk")
+
+
 def star_join(telemetry: DataFrame, shipments: DataFrame, fact_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each telemetry fact with its shipment, order, carrier, origin and product context.
 
@@ -114,11 +129,12 @@ def star_join(telemetry: DataFrame, shipments: DataFrame, fact_orders: DataFrame
     s = shipments.select("shipment_id", "order_id", "carrier_id", "origin_warehouse")
     o = fact_orders.select(F.col("order_id"), F.col("product_id"))
     p = products.select("product_id", "category", "is_cold_chain")
+    readings = telemetry.select("device_id", "reading_timestamp", "temperature_c", "shipment_id")
+    spread = ["device_id", "reading_timestamp"]
     return (
-        telemetry.select("device_id", "reading_timestamp", "temperature_c", "shipment_id")
-        .join(s, "shipment_id", "left")
-        .join(o, "order_id", "left")
-        .join(p, "product_id", "left")
+        left_join_keyed(
+            left_join_keyed(left_join_keyed(readings, s, "shipment_id", spread), o, "order_id", spread), p, "product_id", spread
+        )
         .select("device_id", "reading_timestamp", "temperature_c", "shipment_id", "order_id", "carrier_id",
                 "origin_warehouse", "product_id", "category", "is_cold_chain")
     )

@@ -143,11 +143,9 @@ def zscore_anomalies(readings: DataFrame, metric: str = "temperature_c", thresho
     one small global aggregate evaluated once, with no join at all.
     """
     values = _anomaly_values(readings, metric)
-    stats = values.agg(F.count("value").alias("n"), F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
-    n = stats.select("n").scalar()
-    mu = stats.select("mu").scalar()
-    sd = stats.select("sd").scalar()
-    return _zscore_rows(values, mu, sd, n, threshold).withColumn("metric", F.lit(metric))
+    stats = values.agg(F.struct(F.count("value").alias("n"), F.avg("value").alias("mu"),
+                                F.stddev_pop("value").alias("sd")).alias("s")).scalar()
+    return _zscore_rows(values, stats["mu"], stats["sd"], stats["n"], threshold).withColumn("metric", F.lit(metric))
 
 
 def zscore_anomalies_by_device(readings: DataFrame, metric: str = "temperature_c",
@@ -169,14 +167,21 @@ def cold_chain_excursions(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: f
     readings with no in-range reading earlier that day take the last
     in-range time of an earlier day, carried forward over a per-day summary.
     """
-    v = distinct_readings(readings).select(
-        "device_id", "timestamp", valid_double(F.col("temperature_c")).alias("t")
-    ).where(F.col("t").isNotNull())
-    v = v.withColumn("day", utc_date("timestamp")).withColumn("breach", (F.col("t") < lo) | (F.col("t") > hi))
+    # One exchange on (device, day) serves the dedupe, the in-day window, the
+    # per-day summary and the join back: all are clustered on those keys.
+    valid = readings.select("device_id", "timestamp", valid_double(F.col("temperature_c")).alias("t")).where(
+        F.col("t").isNotNull()
+    ).withColumn("day", utc_date("timestamp"))
+    v = (
+        valid.repartition("device_id", "day")
+        .groupBy("device_id", "day", "timestamp")
+        .agg(F.first("t").alias("t"))
+        .withColumn("breach", (F.col("t") < lo) | (F.col("t") > hi))
+    )
     ok_ts = F.when(~F.col("breach"), F.col("timestamp"))
     in_day = Window.partitionBy("device_id", "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     anchored = v.withColumn("anchor", F.last(ok_ts, ignorenulls=True).over(in_day))
-    per_day = v.groupBy("device_id", "day").agg(F.max(ok_ts).alias("last_ok"))
+    per_day = anchored.groupBy("device_id", "day").agg(F.max(ok_ts).alias("last_ok"))
     carried = per_day.select(
         "device_id", "day",
         F.last("last_ok", ignorenulls=True).over(

@@ -104,11 +104,14 @@ def land_zones(spark: SparkSession, name: str, extract: DataFrame, root: str) ->
     """Keep an extract as received (raw) and its conformed rows (curated), by load date.
 
     Dynamic partition overwrite replaces only the load dates present in this
-    extract, so reloading a day rewrites that day and nothing else.
+    extract, so reloading a day rewrites that day and nothing else.  Range
+    partitioning on (load date, time) gives each date few files while a
+    heavy date still spreads over several tasks.
     """
     for zone, df, dates in (("raw", extract, ZONE_DATES), ("curated", _curated(name, extract), CURATED_DATES)):
         (
             df.withColumn("load_date", utc_date(dates[name]))
+            .repartitionByRange("load_date", dates[name])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date")
