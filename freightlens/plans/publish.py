@@ -69,6 +69,15 @@ def publish_metrics(metrics: DataFrame, path: str) -> None:
     metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
 
 
+def publish_metrics_jdbc(metrics: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append metric rows to a dashboard database table.
+
+    Rows of the same ``as_of`` should be removed first by the database
+    (a delete keyed on ``as_of``), since JDBC writes cannot replace a slice.
+    """
+    metrics.write.mode("append").options(**(properties or {})).jdbc(url, table)
+
+
 def metrics_publish(spark: SparkSession, base: str, as_of: str = "2026-07-01") -> DataFrame:
     path = f"{run_folder(spark, 'metrics_publish')}/kpi_metrics"
     publish_metrics(kpi.kpi_metric_rows(read_table(spark, base, "order_feed"), as_of), path)
