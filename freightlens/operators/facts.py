@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.functions.dates import utc_wall_clock
 from freightlens.functions.keys import row_key
 from freightlens.functions.numeric import to_decimal
 from freightlens.operators.dimensions import point_in_time_segments, resolve_key
@@ -60,7 +61,7 @@ def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataF
     with_carrier = state.join(carriers.select("carrier_id", "carrier_sk"), "carrier_id", "left")
     with_origin = resolve_key(
         with_carrier, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk"),
-        "origin_warehouse", "warehouse_id", F.col("shipped_at").cast("timestamp_ntz"), "warehouse_sk",
+        "origin_warehouse", "warehouse_id", utc_wall_clock("shipped_at"), "warehouse_sk",
     ).withColumnRenamed("warehouse_sk", "origin_warehouse_sk")
     orders = fact_orders.select(
         F.col("order_id").alias("_oid"), (F.col("quantity_shipped") >= F.col("quantity_ordered")).alias("_order_in_full")

@@ -51,3 +51,14 @@ def odd_duck(data_dir):
 def test_matches_sql_on_odd_rows(spark, data_dir, odd_duck, name):
     odd = str(data_dir / "odd")
     assert compare(JOBS[name](spark, odd), odd_duck, oracle_sql.load(name)) is None
+
+
+def test_order_facts_without_load_time(spark, sf001, duck, data_dir):
+    from pathlib import Path
+
+    import freightlens.operators as ops
+
+    sql = (Path(ops.__file__).parent / "fact_order_keys.sql").read_text()
+    for base, con in ((sf001, duck), (str(data_dir / "odd"), duck_connection(str(data_dir / "odd")))):
+        df = warehouse.fact_order_build(spark, base).drop("loaded_at")
+        assert compare(df, con, sql) is None
