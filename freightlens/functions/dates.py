@@ -36,6 +36,25 @@ def wall_clock_to_instant(ntz: Column | str) -> Column:
     return F.timestamp_micros(ntz_micros(ntz))
 
 
+def utc_instant(value) -> Column:
+    """A time literal read as UTC (a naive datetime or text without offset means UTC).
+
+    A plain cast of text to TIMESTAMP would read it in the session time zone.
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        text = value.isoformat(sep=" ")
+    else:
+        text = str(value).strip()
+    has_offset = text.endswith("Z") or (len(text) > 6 and text[-6] in "+-" and text[-3] == ":")
+    if len(text) == 10:
+        text += " 00:00:00"
+    return F.lit(text if has_offset else text + "Z").cast("timestamp")
+
+
 def day_of_week(d: Column | str) -> Column:
     """Weekday with Monday 0 through Sunday 6 (``dayofweek`` would make Monday 2)."""
     return F.weekday(_col(d))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import utc_wall_clock
+from freightlens.functions.dates import utc_instant, utc_wall_clock
 from freightlens.functions.keys import row_key
 from freightlens.functions.numeric import to_decimal
 from freightlens.operators.dimensions import point_in_time_segments, resolve_key
@@ -41,7 +41,7 @@ def fact_order_build(orders: DataFrame, suppliers: DataFrame, warehouses: DataFr
     out = resolve_key(orders, point_in_time_segments(suppliers, "supplier_id", "supplier_sk"), "supplier_id", "supplier_id", at, "supplier_sk")
     out = resolve_key(out, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk"), "warehouse_id", "warehouse_id", at, "warehouse_sk")
     out = resolve_key(out, point_in_time_segments(products, "product_id", "product_sk"), "product_id", "product_id", at, "product_sk")
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(str(loaded_at)).cast("timestamp")
+    stamp = F.current_timestamp() if loaded_at is None else utc_instant(loaded_at)
     return out.select(
         "order_id", "supplier_sk", "warehouse_sk", "product_sk",
         F.col("order_date").alias("order_date_key"),

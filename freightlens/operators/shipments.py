@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import utc_date
+from freightlens.functions.dates import utc_date, utc_instant
 from freightlens.functions.numeric import pct
 from freightlens.operators.conform import shipment_conform
 
@@ -34,7 +34,7 @@ def latest_shipment_rows(shipments: DataFrame) -> DataFrame:
 
 def incremental_shipment_extract(shipments: DataFrame, since="2026-04-01 00:00:00") -> DataFrame:
     """Rows changed since the watermark, reduced to the latest state per shipment, untrimmed."""
-    return latest_shipment_rows(shipments.where(F.col("last_updated") >= F.lit(since).cast("timestamp"))).select(*shipments.columns)
+    return latest_shipment_rows(shipments.where(F.col("last_updated") >= utc_instant(since))).select(*shipments.columns)
 
 
 def shipment_state(shipments: DataFrame, since=None) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,7 @@ def shipment_state(shipments: DataFrame, since=None) -> tuple[DataFrame, DataFra
     latest flag) rides along for the fact build.
     """
     if since is not None:
-        shipments = shipments.where(F.col("last_updated") >= F.lit(since).cast("timestamp"))
+        shipments = shipments.where(F.col("last_updated") >= utc_instant(since))
     checked = shipment_conform(shipments)
     rejected = checked.where(~F.col("is_valid"))
     latest = latest_shipment_rows(checked.where("is_valid").drop("is_valid", "errors"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import MICROS_PER_DAY, utc_date
+from freightlens.functions.dates import MICROS_PER_DAY, utc_date, utc_instant
 from freightlens.functions.numeric import pct, valid_double
 
 COLD_CHAIN_MIN = 2.0
@@ -190,7 +190,7 @@ def cold_chain_excursions(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: f
     )
     breaches = anchored.where("breach").join(carried, ["device_id", "day"], "left")
     # Runs that start before any in-range reading share the sentinel anchor.
-    anchor = F.coalesce("anchor", "prior_ok", F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    anchor = F.coalesce("anchor", "prior_ok", utc_instant("0001-01-01 00:00:00"))
     return breaches.groupBy("device_id", anchor.alias("anchor")).agg(
         F.min("timestamp").alias("started_at"),
         F.max("timestamp").alias("ended_at"),

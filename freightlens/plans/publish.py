@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import utc_date
+from freightlens.functions.dates import utc_date, utc_instant
 from freightlens.operators import conform, demand, dimensions as dims, facts, kpi, messages, shipments, weather
 from freightlens.operators.calendars import dim_time
 from freightlens.operators.selection import rows_where
@@ -34,7 +34,7 @@ def fact_order_merge(spark: SparkSession, base: str, cutoff: str = MERGE_CUTOFF)
     """Seed the order fact with states extracted before ``cutoff``, then merge the rest."""
     root = run_folder(spark, "fact_order_merge")
     valid = conform.order_validate(read_table(spark, base, "order_feed")).where("is_valid").drop("is_valid", "errors")
-    early = F.col("extracted_at") < F.lit(cutoff).cast("timestamp")
+    early = F.col("extracted_at") < utc_instant(cutoff)
     path = f"{root}/fact_order"
     merge_orders(spark, valid.where(early), path, f"{root}/_staging")
     merge_orders(spark, valid.where(~early), path, f"{root}/_staging")

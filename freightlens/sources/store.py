@@ -12,6 +12,7 @@ by rewriting a small pointer only after the write has succeeded.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -106,7 +107,13 @@ def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
 
 
 def write_cursor(spark: SparkSession, path: str, source: str, value) -> None:
-    """Store a load's cursor; called only after the load's write has succeeded."""
+    """Store a load's cursor; called only after the load's write has succeeded.
+
+    Times are stored as ISO text with a UTC offset (collected timestamps are
+    local wall-clock values), dates as ISO dates.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.astimezone(dt.timezone.utc).isoformat(sep=" ")
     spark.createDataFrame([(source, None if value is None else str(value))], "source STRING, cursor STRING").write.mode(
         "overwrite"
     ).parquet(path)
