@@ -45,13 +45,25 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return int(obs.get["rows"])
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, key: str | Sequence[str]) -> int:
-    """Append only rows whose key is not stored yet, so reloading the same rows adds nothing."""
+def append_new(spark: SparkSession, df: DataFrame, path: str, key: str | Sequence[str],
+               partition_by: str | None = None) -> int:
+    """Append only rows whose key is not stored yet, so reloading the same rows adds nothing.
+
+    With ``partition_by`` (a column determined by the key, such as a
+    reading's date) the table is partitioned by it and only the stored
+    partitions present in the batch are checked: the semi-join on the
+    partition column lets dynamic partition pruning skip the rest.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys).distinct()
-        df = df.join(stored, keys, "left_anti")
-    return append_table(df, path)
+        stored = spark.read.parquet(path)
+        if partition_by:
+            touched = df.select(partition_by).distinct()
+            stored = stored.join(touched, partition_by, "left_semi")
+            df = df.join(stored.select(partition_by, *keys), [partition_by, *keys], "left_anti")
+        else:
+            df = df.join(stored.select(*keys).distinct(), keys, "left_anti")
+    return append_table(df, path, [partition_by] if partition_by else ())
 
 
 def quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> int:
