@@ -102,3 +102,22 @@ def test_carrier_keys_are_stable_and_unique(spark):
     a = dims.carrier_dimension(carriers).orderBy("carrier_id").collect()
     b = dims.carrier_dimension(carriers.repartition(3)).orderBy("carrier_id").collect()
     assert a == b and a[0].name == "FAST INC" and len({r.carrier_sk for r in a}) == 2
+
+
+def test_replay_over_the_supplier_tables_equals_daily_applies(spark, data_dir):
+    """Brute force: apply each UTC day of the supplier extract in turn, rebuilding from collected rows."""
+    from freightlens.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        base = str(data_dir / folder)
+        master = read_table(spark, base, "supplier_master")
+        dim = read_table(spark, base, "supplier_versions")
+        replayed = dims.scd2_history_replay(master, dim)
+        days = sorted(r[0] for r in master.select(F.to_date("updated_at")).distinct().collect())
+        step = dim
+        for day in days:
+            todays = master.where(F.to_date("updated_at") == F.lit(day))
+            at = todays.agg(F.max("updated_at")).first()[0]
+            step = dims.scd2_apply(dims.supplier_incoming(todays), step, at.strftime("%Y-%m-%d %H:%M:%S.%f"))
+            step = spark.createDataFrame(step.collect(), step.schema)
+        assert sorted(replayed.collect(), key=repr) == sorted(step.collect(), key=repr), folder

@@ -40,3 +40,33 @@ def test_stream_windows_equal_batch_windows(spark, data_dir, scratch):
     cols = want.columns
     norm = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.select(cols).collect()), key=repr)
     assert norm(got) == norm(want)
+
+
+def _arrivals(spark, base, folder):
+    """The stored messages split into two arrival files by received_at (input made for the test)."""
+    msgs = read_table(spark, base, "telemetry_messages")
+    cut = msgs.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    msgs.where(F.col("received_at") < F.lit(cut)).coalesce(1).write.parquet(f"{folder}/part1")
+    msgs.where(F.col("received_at") >= F.lit(cut)).coalesce(1).write.parquet(f"{folder}/part2")
+    return [f"{folder}/part1", f"{folder}/part2"]
+
+
+def test_window_state_survives_restart(spark, data_dir, scratch):
+    import shutil
+
+    base = str(data_dir / "sf0.001")
+    parts = _arrivals(spark, base, f"{scratch}/src")
+    results = []
+    for run in ("restarted", "continuous"):
+        landing = f"{scratch}/{run}/landing"
+        shutil.copytree(parts[0], f"{landing}/1")
+        if run == "continuous":
+            shutil.copytree(parts[1], f"{landing}/2")
+        stream = streams.message_stream(spark, f"{landing}/*/*.parquet")
+        streams.start_window_aggregates(stream, f"{scratch}/{run}/w", f"{scratch}/{run}/ck").awaitTermination()
+        if run == "restarted":
+            shutil.copytree(parts[1], f"{landing}/2")
+            stream = streams.message_stream(spark, f"{landing}/*/*.parquet")
+            streams.start_window_aggregates(stream, f"{scratch}/{run}/w", f"{scratch}/{run}/ck").awaitTermination()
+        results.append(sorted(streams.read_windows(spark, f"{scratch}/{run}/w").collect(), key=repr))
+    assert results[0] == results[1] and len(results[0]) > 0
