@@ -68,10 +68,6 @@ def kpi_metric_rows(orders: DataFrame, as_of: dt.date | str = "2026-07-01") -> D
     )
 
 
-def lead_time_days(orders: DataFrame) -> Column:
-    return F.datediff("actual_delivery", "order_date")
-
-
 def lead_time_percentiles(orders: DataFrame, by: str = "warehouse_id", accuracy: int = 10_000) -> DataFrame:
     """Approximate p50 and p90 lead time in days per group, with the exact delivery count.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import conform, kpi
-from freightlens.operators.dimensions import latest_by
 from freightlens.operators.quality import null_rate
 from freightlens.operators.shipments import since_filter
 from freightlens.sources.tables import read_table

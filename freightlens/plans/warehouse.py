@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightlens.operators import dimensions as dims
 from freightlens.operators import facts, quality, shipments, weather

@@ -11,7 +11,6 @@ reuse, because recomputing the DataFrame would repeat the requests.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.parse
