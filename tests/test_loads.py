@@ -87,3 +87,36 @@ def test_fact_append_counts_and_empty_batch(spark, data_dir, scratch):
     assert store.append_table(valid, f"{scratch}/f") == valid.count()
     assert store.append_table(valid.limit(0), f"{scratch}/f") == 0
     assert spark.read.parquet(f"{scratch}/f").count() == valid.count()
+
+
+def test_erp_load_records_gates(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    loads.erp_order_load(spark, read_table(spark, base, "erp_order_extract"), scratch, dimensions=loads.order_dimensions(spark, base))
+    gates = spark.read.parquet(f"{scratch}/quality/erp_order_load")
+    assert {r["check"] for r in gates.collect()} == {"row_count_ratio", "null_rate", "key_resolution"}
+
+
+def test_zone_reload_replaces_only_reloaded_dates(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    orders = read_table(spark, base, "order_feed")
+    publish.land_zones(spark, "order_feed", orders, scratch)
+    before = {r.load_date: r["count"] for r in spark.read.parquet(f"{scratch}/raw/order_feed").groupBy("load_date").count().collect()}
+    day = sorted(before)[0]
+    one_day = orders.where(F.to_date("extracted_at") == F.lit(day)).limit(1)
+    publish.land_zones(spark, "order_feed", one_day, scratch)
+    after = {r.load_date: r["count"] for r in spark.read.parquet(f"{scratch}/raw/order_feed").groupBy("load_date").count().collect()}
+    assert after[day] == 1 and {d: c for d, c in after.items() if d != day} == {d: c for d, c in before.items() if d != day}
+
+
+def test_star_schema_build_writes_typed_tables(spark, data_dir, scratch):
+    from freightlens.schemas import STAR_SCHEMA_DDL, star_schema
+
+    base = str(data_dir / "sf0.001")
+    summary = {r.table: r.rows for r in publish.build_star_schema(spark, base, scratch).collect()}
+    assert set(summary) == set(STAR_SCHEMA_DDL)
+    for table, rows in summary.items():
+        df = spark.read.parquet(f"{scratch}/{table}")
+        assert df.count() == rows
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in star_schema(table)]
+    fact = spark.read.parquet(f"{scratch}/fact_order")
+    assert fact.groupBy("order_id").count().where("count > 1").count() == 0
