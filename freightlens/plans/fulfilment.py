@@ -103,3 +103,27 @@ def supplier_conform(spark: SparkSession, base: str) -> DataFrame:
 def shipment_conform(spark: SparkSession, base: str) -> DataFrame:
     """Shipment rows trimmed and marked valid or with failing columns."""
     return conform.shipment_conform(read_table(spark, base, "shipment_extract"))
+
+
+def record_conform(spark: SparkSession, base: str) -> DataFrame:
+    """Conformance of each entity's extract: rows, valid rows and rejected rows per entity.
+
+    Shipments and suppliers go through their model rules, telemetry messages
+    and weather responses through their decoders; each summary is one
+    aggregate over one scan.
+    """
+    from freightlens.operators import messages, weather
+
+    checks = [
+        ("shipment", conform.shipment_conform(read_table(spark, base, "shipment_extract")), "is_valid"),
+        ("supplier", conform.supplier_conform(read_table(spark, base, "supplier_master")), "is_valid"),
+        ("telemetry", messages.telemetry_json_decode(read_table(spark, base, "telemetry_messages")), "accepted"),
+        ("weather", weather.weather_parse(read_table(spark, base, "weather_responses")), "accepted"),
+    ]
+    out = None
+    for entity, df, flag in checks:
+        row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(flag)).alias("valid")).select(
+            F.lit(entity).alias("entity"), "rows", "valid", (F.col("rows") - F.col("valid")).alias("rejected")
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
