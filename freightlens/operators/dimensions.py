@@ -223,19 +223,23 @@ def assert_unique(df: DataFrame, cols: Sequence[str], what: str) -> None:
         raise ValueError(f"{what}: {list(cols)} is not unique")
 
 
-def point_in_time_segments(dimension: DataFrame, key: str, sk: str) -> DataFrame:
+def point_in_time_segments(dimension: DataFrame, key: str, sk: str, may_overlap: bool = True) -> DataFrame:
     """Non-overlapping validity segments per key, each naming one surrogate key.
 
     A key's earliest version is open to the past and a null end is open to
     the future.  Where versions overlap (for example two current versions),
     a segment takes the greatest surrogate key.  The work happens on the
     dimension side, so the fact join later matches at most one segment and
-    needs no extra aggregation over the facts.
+    needs no extra aggregation over the facts.  Dimensions built here chain
+    each version's end to the next start, so ``may_overlap=False`` skips the
+    overlap resolution for them.
     """
     first = F.min("effective_from").over(Window.partitionBy(key))
     v = dimension.select(key, sk, "effective_from", "effective_to").withColumn(
         "_lo", F.when(F.col("effective_from") == first, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("effective_from"))
     )
+    if not may_overlap:
+        return v.select(key, F.col("_lo").alias("seg_from"), F.col("effective_to").alias("seg_to"), sk)
     points = v.select(key, F.col("_lo").alias("p")).unionByName(v.select(key, F.col("effective_to").alias("p"))).where(
         F.col("p").isNotNull()
     ).distinct()

@@ -39,8 +39,10 @@ def fact_order_build(orders: DataFrame, suppliers: DataFrame, warehouses: DataFr
     """
     at = F.col("order_date").cast("timestamp_ntz")
     out = resolve_key(orders, point_in_time_segments(suppliers, "supplier_id", "supplier_sk"), "supplier_id", "supplier_id", at, "supplier_sk")
-    out = resolve_key(out, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk"), "warehouse_id", "warehouse_id", at, "warehouse_sk")
-    out = resolve_key(out, point_in_time_segments(products, "product_id", "product_sk"), "product_id", "product_id", at, "product_sk")
+    out = resolve_key(out, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk", may_overlap=False),
+                      "warehouse_id", "warehouse_id", at, "warehouse_sk")
+    out = resolve_key(out, point_in_time_segments(products, "product_id", "product_sk", may_overlap=False),
+                      "product_id", "product_id", at, "product_sk")
     stamp = F.current_timestamp() if loaded_at is None else utc_instant(loaded_at)
     return out.select(
         "order_id", "supplier_sk", "warehouse_sk", "product_sk",
@@ -60,7 +62,7 @@ def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataF
     """
     with_carrier = state.join(carriers.select("carrier_id", "carrier_sk"), "carrier_id", "left")
     with_origin = resolve_key(
-        with_carrier, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk"),
+        with_carrier, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk", may_overlap=False),
         "origin_warehouse", "warehouse_id", utc_wall_clock("shipped_at"), "warehouse_sk",
     ).withColumnRenamed("warehouse_sk", "origin_warehouse_sk")
     orders = fact_orders.select(
