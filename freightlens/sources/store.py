@@ -63,6 +63,10 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str | Sequenc
             df = df.join(stored.select(partition_by, *keys), [partition_by, *keys], "left_anti")
         else:
             df = df.join(stored.select(*keys).distinct(), keys, "left_anti")
+    if partition_by:
+        # Range-partition on (partition, key) so each task writes few
+        # partitions and a heavy partition still spreads over several tasks.
+        df = df.repartitionByRange(partition_by, *keys)
     return append_table(df, path, [partition_by] if partition_by else ())
 
 
