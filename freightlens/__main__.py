@@ -9,6 +9,7 @@ from freightlens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="freightlens")
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="fulfilment KPIs, telemetry window and breach counts, feature rows")

@@ -27,6 +27,7 @@ def holiday_flag(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def distinct_dates(df: DataFrame, col: str, alias: str = "date") -> DataFrame:
+    """The distinct non-null values of ``col`` as one date column."""
     return df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias)).distinct()
 
 

@@ -38,6 +38,7 @@ def _window(key: str = "product_id", order: str = "demand_date"):
 
 
 def lag_columns(lags: Sequence[int] = LAGS, key: str = "product_id") -> dict:
+    """``qty_lag_k``: the quantity k rows earlier for the same product (rows, not days)."""
     w = _window(key)
     return {f"qty_lag_{k}": F.lag("quantity", k).over(w) for k in lags}
 
@@ -61,14 +62,17 @@ def rolling_std_columns(sizes: Sequence[int] = ROLLING, key: str = "product_id")
 
 
 def demand_lags(demand: DataFrame) -> DataFrame:
+    """Daily demand with its 1, 7, 14 and 30-row lags."""
     return demand.select("product_id", "demand_date", "quantity", *[c.alias(n) for n, c in lag_columns().items()])
 
 
 def demand_rolling_mean(demand: DataFrame) -> DataFrame:
+    """Daily demand with the means of the previous 7, 14 and 30 rows."""
     return demand.select("product_id", "demand_date", "quantity", *[c.alias(n) for n, c in rolling_mean_columns().items()])
 
 
 def demand_rolling_std(demand: DataFrame) -> DataFrame:
+    """Daily demand with the sample deviations of the previous 7, 14 and 30 rows."""
     return demand.select("product_id", "demand_date", "quantity", *[c.alias(n) for n, c in rolling_std_columns().items()])
 
 

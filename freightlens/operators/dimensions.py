@@ -75,6 +75,7 @@ def scd2_classify(incoming: DataFrame, dimension: DataFrame, key: str = "supplie
 
 
 def open_versions(rows: DataFrame, effective_at: Column) -> DataFrame:
+    """Stamp rows as open current versions starting at ``effective_at``."""
     return rows.withColumns({
         "effective_from": effective_at,
         "effective_to": F.lit(None).cast("timestamp_ntz"),

@@ -104,10 +104,12 @@ def telemetry_json_decode(messages: DataFrame, topic_pattern: str = TELEMETRY_TO
 
 
 def accepted_readings(decoded: DataFrame) -> DataFrame:
+    """The typed readings of accepted messages."""
     return rows_where(decoded, F.col("accepted"), DECODED_COLUMNS)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """Rejected messages with their topic, arrival time and reason, for quarantine."""
     return rows_where(decoded, ~F.col("accepted"), ["topic", "received_at", "reason"])
 
 

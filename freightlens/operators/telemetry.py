@@ -50,6 +50,7 @@ def cold_chain_alerts(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: float
 
 
 def cold_chain_breach_count(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: float = COLD_CHAIN_MAX) -> DataFrame:
+    """One row: the number of readings outside the range (each repeat counts)."""
     return readings.agg(F.count_if(breach_condition(F.col("temperature_c"), lo, hi)).alias("breach_count"))
 
 

@@ -18,14 +18,17 @@ def daily_demand(spark: SparkSession, base: str) -> DataFrame:
 
 
 def demand_lags(spark: SparkSession, base: str) -> DataFrame:
+    """Daily demand per product with lagged quantities."""
     return demand.demand_lags(_demand(spark, base))
 
 
 def demand_rolling_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Daily demand per product with rolling means of earlier rows."""
     return demand.demand_rolling_mean(_demand(spark, base))
 
 
 def demand_rolling_std(spark: SparkSession, base: str) -> DataFrame:
+    """Daily demand per product with rolling sample deviations of earlier rows."""
     return demand.demand_rolling_std(_demand(spark, base))
 
 
@@ -39,10 +42,12 @@ def _order_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, base: str) -> DataFrame:
+    """Weekday, month, weekend flag and quarter of each order date."""
     return calendars.calendar_features(_order_dates(spark, base), "date")
 
 
 def holiday_flag(spark: SparkSession, base: str) -> DataFrame:
+    """US federal holiday flag (observed days included) of each order date."""
     return calendars.holiday_flag(_order_dates(spark, base), "date")
 
 
@@ -56,10 +61,12 @@ def _snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_json_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted weather responses as typed snapshots in metric units."""
     return _snapshots(spark, base)
 
 
 def weather_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Daily weather per location: snapshots, mean temperature, total rain, peak wind."""
     return weather.weather_daily_summary(_snapshots(spark, base))
 
 

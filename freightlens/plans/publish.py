@@ -59,6 +59,7 @@ def write_clustered_telemetry(fact: DataFrame, path: str) -> None:
 
 
 def clustered_fact_write(spark: SparkSession, base: str) -> DataFrame:
+    """Telemetry facts written by reading date, time-ordered, and read back."""
     path = f"{run_folder(spark, 'clustered_fact_write')}/fact_telemetry"
     write_clustered_telemetry(facts.fact_telemetry_build(read_table(spark, base, "sensor_readings")), path)
     return spark.read.parquet(path).drop("reading_date")
@@ -79,6 +80,7 @@ def publish_metrics_jdbc(metrics: DataFrame, url: str, table: str, properties: d
 
 
 def metrics_publish(spark: SparkSession, base: str, as_of: str = "2026-07-01") -> DataFrame:
+    """KPI metric rows published for ``as_of`` and read back from the metrics table."""
     path = f"{run_folder(spark, 'metrics_publish')}/kpi_metrics"
     publish_metrics(kpi.kpi_metric_rows(read_table(spark, base, "order_feed"), as_of), path)
     return spark.read.parquet(path).where(F.col("as_of") == F.lit(as_of).cast("date")).select(
@@ -162,6 +164,7 @@ def create_star_schema_tables(spark: SparkSession, database: str, location: str)
 
 
 def star_schema_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The nine star-schema tables created in a fresh database and folder."""
     root = run_folder(spark, "star_schema_tables")
     database = "freightlens_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
     return create_star_schema_tables(spark, database, root)
@@ -212,6 +215,7 @@ def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
+    """The whole star schema built into a fresh folder; rows written per table."""
     return build_star_schema(spark, base, run_folder(spark, "star_schema_build"))
 
 
@@ -239,6 +243,7 @@ def refresh_supplier_dimension(spark: SparkSession, incoming: DataFrame, root: s
 
 
 def supplier_dimension_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The supplier dimension refreshed from the extract and published as a new snapshot."""
     root = run_folder(spark, "supplier_dimension_refresh")
     return refresh_supplier_dimension(spark, read_table(spark, base, "supplier_master"), root,
                                       seed=read_table(spark, base, "supplier_versions"))

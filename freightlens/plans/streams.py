@@ -14,6 +14,7 @@ from freightlens.streaming import telemetry as streams
 
 
 def stream_telemetry_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted readings delivered by a bounded ingest run over the messages."""
     root = run_folder(spark, "stream_telemetry_ingest")
     q = streams.start_telemetry_ingest(streams.message_stream(spark, table_path(base, "telemetry_messages")),
                                        f"{root}/readings", f"{root}/quarantine", f"{root}/_checkpoint")
@@ -22,6 +23,7 @@ def stream_telemetry_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_cold_chain_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts raised by a bounded run of the live cold-chain stream."""
     root = run_folder(spark, "stream_cold_chain_alerts")
     q = streams.start_cold_chain_alerts(streams.message_stream(spark, table_path(base, "telemetry_messages")),
                                         f"{root}/alerts", f"{root}/_checkpoint")
@@ -30,6 +32,7 @@ def stream_cold_chain_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_telemetry_window_agg(spark: SparkSession, base: str) -> DataFrame:
+    """Current five-minute window aggregates after a bounded run of the stream."""
     root = run_folder(spark, "stream_telemetry_window_agg")
     q = streams.start_window_aggregates(streams.message_stream(spark, table_path(base, "telemetry_messages")),
                                         f"{root}/windows", f"{root}/_checkpoint")

@@ -14,10 +14,12 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cold_chain_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """A critical alert for every reading outside 2-8 °C."""
     return telemetry.cold_chain_alerts(_readings(spark, base))
 
 
 def cold_chain_breach_count(spark: SparkSession, base: str) -> DataFrame:
+    """The number of readings outside 2-8 °C."""
     return telemetry.cold_chain_breach_count(_readings(spark, base))
 
 
@@ -27,34 +29,42 @@ def telemetry_window_agg(spark: SparkSession, base: str) -> DataFrame:
 
 
 def zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Readings far from the fleet-wide temperature mean (|z| >= 2.5)."""
     return telemetry.zscore_anomalies(_readings(spark, base))
 
 
 def zscore_anomalies_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """Readings far from their own device's temperature mean (|z| >= 2.5)."""
     return telemetry.zscore_anomalies_by_device(_readings(spark, base))
 
 
 def cold_chain_excursions(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive out-of-range readings per device."""
     return telemetry.cold_chain_excursions(_readings(spark, base))
 
 
 def shipment_cold_chain_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per shipment: breach counts and share, temperature extremes and reading span."""
     return telemetry.shipment_cold_chain_exposure(_readings(spark, base))
 
 
 def device_latest_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's last reading time and the state it reported then."""
     return telemetry.device_latest_status(_readings(spark, base))
 
 
 def temperature_quantiles_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile temperature per device."""
     return telemetry.temperature_quantiles_by_device(_readings(spark, base))
 
 
 def approx_daily_active_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Reporting devices per UTC day."""
     return telemetry.daily_active_devices(_readings(spark, base))
 
 
 def fact_telemetry_build(spark: SparkSession, base: str) -> DataFrame:
+    """Telemetry fact rows with stable reading keys and decimal metrics."""
     return build_telemetry_facts(_readings(spark, base))
 
 
@@ -64,4 +74,5 @@ def telemetry_json_decode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def telemetry_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per device: message count, late messages and delivery lag extremes."""
     return messages.telemetry_arrival_lag(messages.telemetry_json_decode(read_table(spark, base, "telemetry_messages")))

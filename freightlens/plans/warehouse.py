@@ -18,26 +18,31 @@ def _suppliers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def scd2_new_records(spark: SparkSession, base: str, effective_at: str = EFFECTIVE_AT) -> DataFrame:
+    """Incoming suppliers that are new or changed, as open versions."""
     incoming, dimension = _suppliers(spark, base)
     return dims.scd2_new_records(incoming, dimension, effective_at)
 
 
 def scd2_expiring_records(spark: SparkSession, base: str, effective_at: str = EFFECTIVE_AT) -> DataFrame:
+    """Current versions of changed suppliers, closed at ``effective_at``."""
     incoming, dimension = _suppliers(spark, base)
     return dims.scd2_expiring_records(incoming, dimension, effective_at)
 
 
 def scd2_unchanged_records(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming suppliers identical to their current version."""
     incoming, dimension = _suppliers(spark, base)
     return dims.scd2_unchanged_records(incoming, dimension)
 
 
 def scd2_apply(spark: SparkSession, base: str, effective_at: str = EFFECTIVE_AT) -> DataFrame:
+    """The next supplier dimension, history kept."""
     incoming, dimension = _suppliers(spark, base)
     return dims.scd2_apply(incoming, dimension, effective_at)
 
 
 def scd2_history_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Supplier history rebuilt by applying each day's changes in order."""
     return dims.scd2_history_replay(read_table(spark, base, "supplier_master"), read_table(spark, base, "supplier_versions"))
 
 
@@ -54,6 +59,7 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_dimension_history(spark: SparkSession, base: str) -> DataFrame:
+    """Warehouse versions built from the warehouse master's registrations."""
     return dims.warehouse_dimension_history(read_table(spark, base, "warehouse_sites"))
 
 
@@ -87,10 +93,12 @@ def _fact_shipments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_shipment_build(spark: SparkSession, base: str) -> DataFrame:
+    """Shipment facts with carrier and origin keys and delivery flags."""
     return _fact_shipments(spark, base)
 
 
 def fact_weather_build(spark: SparkSession, base: str) -> DataFrame:
+    """Weather fact rows with stable keys and decimal metrics."""
     return facts.fact_weather_build(weather.weather_json_flatten(read_table(spark, base, "weather_responses")))
 
 
@@ -103,10 +111,12 @@ def star_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_shipment_extract(spark: SparkSession, base: str, since: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Latest state per shipment among rows changed since the watermark."""
     return shipments.incremental_shipment_extract(read_table(spark, base, "shipment_extract"), since)
 
 
 def carrier_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Per carrier: shipments, deliveries, on-time share and mean transit days."""
     return shipments.carrier_performance(_state(spark, base))
 
 
@@ -118,6 +128,7 @@ def lane_performance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_delay_impact(spark: SparkSession, base: str) -> DataFrame:
+    """On-time rate of delivered shipments by rain at the origin on the ship day."""
     daily = weather.weather_daily_summary(weather.weather_json_flatten(read_table(spark, base, "weather_responses")))
     return shipments.weather_delay_impact(_state(spark, base), latest_postal_codes(read_table(spark, base, "warehouse_sites")), daily)
 

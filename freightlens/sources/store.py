@@ -31,6 +31,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table without its internal bucket column."""
     df = spark.read.parquet(path)
     return df.drop(BUCKET_COLUMN) if BUCKET_COLUMN in df.columns else df
 
@@ -78,6 +79,7 @@ def quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> int:
 
 
 def bucket_of(key: str, buckets: int):
+    """The hash bucket of a key, stable across runs."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -136,6 +138,7 @@ def write_cursor(spark: SparkSession, path: str, source: str, value) -> None:
 
 
 def read_cursor(spark: SparkSession, path: str) -> str | None:
+    """The stored cursor of a load, or None before its first run."""
     if not table_exists(spark, path):
         return None
     row = spark.read.parquet(path).select("cursor").first()
@@ -158,6 +161,7 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, check=None)
 
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The published snapshot under ``root``, or None before the first publication."""
     pointer = f"{root.rstrip('/')}/_current"
     if not table_exists(spark, pointer):
         return None

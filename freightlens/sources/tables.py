@@ -8,6 +8,7 @@ from freightlens.schemas import SOURCES
 
 
 def table_path(base: str, name: str) -> str:
+    """Where the extract ``name`` is stored under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -11,8 +11,10 @@ HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
+    """The statement for one query."""
     return (HERE / f"{name}.sql").read_text()
 
 
 def load_all() -> dict[str, str]:
+    """Every statement, by query name."""
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
