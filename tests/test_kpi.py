@@ -26,7 +26,7 @@ def four(spark):
     ])
 
 
-def test_reference_cases(four):
+def test_four_order_cases(four):
     row = kpi.kpi_summary(four).first()
     assert row.otif_pct == pytest.approx(100 / 3)
     assert row.fill_rate_pct == pytest.approx(87.5)
