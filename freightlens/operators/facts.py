@@ -54,11 +54,13 @@ def fact_order_build(orders: DataFrame, suppliers: DataFrame, warehouses: DataFr
     )
 
 
-def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataFrame, fact_orders: DataFrame) -> DataFrame:
+def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataFrame, fact_orders: DataFrame,
+                        extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Shipment facts: carrier and origin keys, delivery date keys, on-time and in-full flags.
 
     ``is_in_full`` is the shipment's own latest flag when set, else whether
     its order shipped in full; null when the order has no fact row.
+    ``extra_columns`` of the state ride along for reports grouped on them.
     """
     with_carrier = state.join(carriers.select("carrier_id", "carrier_sk"), "carrier_id", "left")
     with_origin = resolve_key(
@@ -75,7 +77,7 @@ def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataF
         F.col("actual_delivery").alias("actual_delivery_key"),
         "is_on_time",
         F.coalesce(F.col("is_in_full"), F.col("_order_in_full")).alias("is_in_full"),
-        "weight_kg", "source_system",
+        "weight_kg", "source_system", *extra_columns,
     )
 
 

@@ -83,12 +83,13 @@ def _state(spark: SparkSession, base: str, since=None) -> DataFrame:
     return state
 
 
-def _fact_shipments(spark: SparkSession, base: str) -> DataFrame:
+def _fact_shipments(spark: SparkSession, base: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     return facts.fact_shipment_build(
         _state(spark, base),
         dims.carrier_dimension(read_table(spark, base, "carrier_list")),
         dims.warehouse_dimension_history(read_table(spark, base, "warehouse_sites")),
         latest_valid_orders(read_table(spark, base, "order_feed")),
+        extra_columns,
     )
 
 
@@ -122,9 +123,7 @@ def carrier_performance(spark: SparkSession, base: str) -> DataFrame:
 
 def lane_performance(spark: SparkSession, base: str) -> DataFrame:
     """Lane KPIs over the shipment facts; the lane uses the shipment's trimmed origin."""
-    fact = _fact_shipments(spark, base)
-    origin = _state(spark, base).select("shipment_id", "origin_warehouse")
-    return shipments.lane_performance(fact.join(origin, "shipment_id"))
+    return shipments.lane_performance(_fact_shipments(spark, base, ("origin_warehouse",)))
 
 
 def weather_delay_impact(spark: SparkSession, base: str) -> DataFrame:
