@@ -26,8 +26,13 @@ def fact_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_orders(spark: SparkSession, batch: DataFrame, path: str, staging: str) -> None:
-    """Upsert order states by ``order_id``: a later ``extracted_at`` replaces, new ids insert."""
-    store.upsert(spark, batch, path, "order_id", ["extracted_at"], staging)
+    """Upsert order states by ``order_id``: a later ``extracted_at`` replaces, new ids insert.
+
+    Orders live in the partition of their order month, so re-extracts of
+    recent orders rewrite recent months only.
+    """
+    store.upsert(spark, batch, path, "order_id", ["extracted_at"], staging,
+                 partition_of=F.date_format("order_date", "yyyy-MM"))
 
 
 def fact_order_merge(spark: SparkSession, base: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:

@@ -84,22 +84,41 @@ def bucket_of(key: str, buckets: int):
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: Sequence[str], staging: str,
-           buckets: int = 16) -> None:
+           buckets: int = 16, partition_of=None) -> None:
     """Merge ``batch`` into the table by ``key``: a later ``order`` replaces, new keys insert.
 
     Older batch rows change nothing and a rerun of the same batch leaves the
-    table as it was.  Only buckets holding a batch key are rewritten.
+    table as it was.  Only the partitions holding a batch key are rewritten.
+
+    A key's partition never changes once stored, so no stale row can be left
+    behind in another partition.  By default it is a hash bucket of the key.
+    With ``partition_of`` (a column, such as the order month) a new key's
+    partition comes from its first stored state and later states are sent
+    to the partition where the key already lives; since changes cluster in
+    recent periods, a merge then rewrites recent partitions only.
     """
     order_col = F.struct(*order)
     rest = [c for c in batch.columns if c != key]
-    batch = batch.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = batch.select(BUCKET_COLUMN).distinct()
-        stored = stored.join(touched, BUCKET_COLUMN, "left_semi").select(*batch.columns)
-        candidates = stored.unionByName(batch)
+    latest = batch.groupBy(key).agg(F.max_by(F.struct(*rest), order_col).alias("_r"))
+    latest = latest.select(key, *[F.col("_r")[c].alias(c) for c in rest])
+    fresh_part = bucket_of(key, buckets).cast("string") if partition_of is None else F.coalesce(
+        partition_of.cast("string"), F.concat(F.lit("b"), bucket_of(key, buckets).cast("string")))
+    exists = table_exists(spark, path)
+    if exists and partition_of is not None:
+        # Where each batch key already lives: the key column and the
+        # partition folders of the stored table, semi-joined to the batch keys.
+        stored_keys = spark.read.parquet(path).select(key, F.col(BUCKET_COLUMN).cast("string").alias("_home"))
+        homes = stored_keys.join(latest.select(key), key, "left_semi")
+        latest = latest.join(homes, key, "left").withColumn(BUCKET_COLUMN, F.coalesce("_home", fresh_part)).drop("_home")
+    else:
+        latest = latest.withColumn(BUCKET_COLUMN, fresh_part)
+    if exists:
+        stored = spark.read.parquet(path).withColumn(BUCKET_COLUMN, F.col(BUCKET_COLUMN).cast("string"))
+        touched = latest.select(BUCKET_COLUMN).distinct()
+        stored = stored.join(touched, BUCKET_COLUMN, "left_semi").select(*latest.columns)
+        candidates = stored.unionByName(latest)
     else:
-        candidates = batch
+        candidates = latest
     merged = candidates.groupBy(key, BUCKET_COLUMN).agg(F.max_by(F.struct(*rest), order_col).alias("_r"))
     merged = merged.select(key, *[F.col("_r")[c].alias(c) for c in rest], BUCKET_COLUMN)
     staged = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"

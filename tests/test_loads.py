@@ -120,3 +120,23 @@ def test_star_schema_build_writes_typed_tables(spark, data_dir, scratch):
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in star_schema(table)]
     fact = spark.read.parquet(f"{scratch}/fact_order")
     assert fact.groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_upsert_keeps_keys_in_their_home_partition(spark, scratch):
+    import datetime as dt
+    import os
+
+    schema = "order_id STRING, order_date DATE, status STRING, extracted_at TIMESTAMP"
+    part = F.date_format("order_date", "yyyy-MM")
+    seed = spark.createDataFrame([("O1", dt.date(2026, 1, 5), "CONFIRMED", dt.datetime(2026, 1, 5)),
+                                  ("O3", dt.date(2026, 2, 5), "CONFIRMED", dt.datetime(2026, 2, 5))], schema)
+    store.upsert(spark, seed, f"{scratch}/t", "order_id", ["extracted_at"], f"{scratch}/s", partition_of=part)
+    february = sorted(os.listdir(f"{scratch}/t/_bucket=2026-02"))
+    batch = spark.createDataFrame([("O1", dt.date(2026, 3, 1), "DELIVERED", dt.datetime(2026, 3, 2)),
+                                   ("O1", dt.date(2026, 1, 5), "PICKING", dt.datetime(2026, 2, 1)),
+                                   ("O2", dt.date(2026, 3, 3), "PENDING", dt.datetime(2026, 3, 3))], schema)
+    for _ in range(2):
+        store.upsert(spark, batch, f"{scratch}/t", "order_id", ["extracted_at"], f"{scratch}/s", partition_of=part)
+    rows = {r.order_id: (r.status, str(r._bucket)) for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert rows == {"O1": ("DELIVERED", "2026-01"), "O2": ("PENDING", "2026-03"), "O3": ("CONFIRMED", "2026-02")}
+    assert sorted(os.listdir(f"{scratch}/t/_bucket=2026-02")) == february
