@@ -140,3 +140,12 @@ def test_upsert_keeps_keys_in_their_home_partition(spark, scratch):
     rows = {r.order_id: (r.status, str(r._bucket)) for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert rows == {"O1": ("DELIVERED", "2026-01"), "O2": ("PENDING", "2026-03"), "O3": ("CONFIRMED", "2026-02")}
     assert sorted(os.listdir(f"{scratch}/t/_bucket=2026-02")) == february
+
+
+def test_every_configured_load_records_gates(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    for source in loads.SOURCES:
+        loads.configured_incremental_load(spark, source, read_table(spark, base, source), scratch)
+        load = loads.SOURCES[source]["load"].__name__
+        gates = spark.read.parquet(f"{scratch}/quality/{load}")
+        assert {"row_count_ratio", "null_rate"} <= {r["check"] for r in gates.collect()}, source
