@@ -70,3 +70,13 @@ def test_window_state_survives_restart(spark, data_dir, scratch):
             streams.start_window_aggregates(stream, f"{scratch}/{run}/w", f"{scratch}/{run}/ck").awaitTermination()
         results.append(sorted(streams.read_windows(spark, f"{scratch}/{run}/w").collect(), key=repr))
     assert results[0] == results[1] and len(results[0]) > 0
+
+
+def test_alert_stream_restart_repeats_no_batch(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    src = table_path(base, "telemetry_messages")
+    counts = []
+    for _ in range(2):
+        streams.start_cold_chain_alerts(streams.message_stream(spark, src), f"{scratch}/a", f"{scratch}/ck").awaitTermination()
+        counts.append(spark.read.parquet(f"{scratch}/a").count())
+    assert counts[0] == counts[1] > 0
