@@ -23,11 +23,22 @@ BUCKET_COLUMN = "_bucket"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, asked of the path's Hadoop file system."""
+    """Whether a table folder holds at least one data file, asked of the path's Hadoop file system.
+
+    An empty partitioned write leaves a folder without data files, which
+    counts as no table.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -71,11 +82,19 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str | Sequenc
     return append_table(df, path, [partition_by] if partition_by else ())
 
 
-def quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> int:
-    """Keep rejected rows with their reasons; rejecting the same row again stores nothing new."""
+def quarantine(spark: SparkSession, rejected: DataFrame, path: str, day=None) -> int:
+    """Keep rejected rows with their reasons; rejecting the same row again stores nothing new.
+
+    ``day`` (a date taken from the row itself, such as its arrival date)
+    partitions the quarantine, so the repeat check reads only the days the
+    batch touches.
+    """
     key = F.md5(F.to_json(F.struct(*rejected.columns)))
     stamped = rejected.withColumns({"quarantine_key": key, "quarantined_at": F.current_timestamp()})
-    return append_new(spark, stamped, path, "quarantine_key")
+    if day is None:
+        return append_new(spark, stamped, path, "quarantine_key")
+    stamped = stamped.withColumn("quarantine_day", F.coalesce(day, F.lit("0001-01-01").cast("date")))
+    return append_new(spark, stamped, path, "quarantine_key", partition_by="quarantine_day")
 
 
 def bucket_of(key: str, buckets: int):
