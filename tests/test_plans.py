@@ -26,3 +26,22 @@ def test_plan_stays_in_the_jvm(spark, sf001, name):
         if "Window [" in line and name not in SINGLE_PARTITION_WINDOW_OK:
             below = "\n".join(lines[i:i + 4])
             assert "SinglePartition" not in below, line
+
+
+@pytest.mark.parametrize("name,columns", [
+    ("kpi_summary", {"quantity_ordered", "quantity_shipped", "order_date", "requested_delivery", "actual_delivery"}),
+    ("cold_chain_alerts", {"device_id", "shipment_id", "timestamp", "temperature_c"}),
+    ("daily_demand", {"product_id", "quantity_ordered", "order_date"}),
+    ("approx_daily_active_devices", {"device_id", "timestamp"}),
+])
+def test_scans_read_only_needed_columns(spark, sf001, name, columns):
+    plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 1
+    read = scans[0].split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    assert {c.split("#")[0] for c in read.split(",")} == columns
+
+
+def test_cursor_filter_reaches_the_scan(spark, sf001):
+    plan = JOBS["incremental_order_extract"](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(erdat), GreaterThanOrEqual(erdat," in plan
