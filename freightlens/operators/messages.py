@@ -68,15 +68,14 @@ def telemetry_json_decode(messages: DataFrame, topic_pattern: str = TELEMETRY_TO
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_object"),
         *[variant_type(v, f"$.{f}").alias(f"_t_{f}") for f in FIELDS],
         *[F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}") for f in FIELDS],
-        *[F.try_variant_get(v, f"$.{m}", "double").alias(f"_d_{m}") for m in METRICS],
         F.try_variant_get(v, "$.shipment_id", "string").alias("_shipment"),
     )
     typed = fields.select(
         "*",
         strip_ws("_s_device_id").alias("_device"),
         parse_iso_instant(F.col("_s_timestamp")).alias("_ts"),
-        *[F.when(F.col(f"_t_{m}") == "STRING", strip_ws(f"_s_{m}").try_cast("double")).otherwise(F.col(f"_d_{m}")).alias(f"_x_{m}")
-          for m in METRICS],
+        # A number's text and a numeric string both read as the same double.
+        *[strip_ws(f"_s_{m}").try_cast("double").alias(f"_x_{m}") for m in METRICS],
     )
     reason = (
         F.when(~F.coalesce(F.col("topic").rlike(topic_pattern), F.lit(False)), F.lit("topic is not a telemetry topic"))
