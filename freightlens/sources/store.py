@@ -86,15 +86,16 @@ def quarantine(spark: SparkSession, rejected: DataFrame, path: str, day=None) ->
     """Keep rejected rows with their reasons; rejecting the same row again stores nothing new.
 
     ``day`` (a date taken from the row itself, such as its arrival date)
-    partitions the quarantine, so the repeat check reads only the days the
-    batch touches.
+    partitions the quarantine by month, so the repeat check reads only the
+    months the batch touches; rejects are few, so months keep folders large.
     """
     key = F.md5(F.to_json(F.struct(*rejected.columns)))
     stamped = rejected.withColumns({"quarantine_key": key, "quarantined_at": F.current_timestamp()})
     if day is None:
         return append_new(spark, stamped, path, "quarantine_key")
-    stamped = stamped.withColumn("quarantine_day", F.coalesce(day, F.lit("0001-01-01").cast("date")))
-    return append_new(spark, stamped, path, "quarantine_key", partition_by="quarantine_day")
+    month = F.trunc(F.coalesce(day, F.lit("0001-01-01").cast("date")), "month")
+    stamped = stamped.withColumn("quarantine_month", month)
+    return append_new(spark, stamped, path, "quarantine_key", partition_by="quarantine_month")
 
 
 def bucket_of(key: str, buckets: int):
