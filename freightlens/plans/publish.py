@@ -21,7 +21,9 @@ def fact_append(spark: SparkSession, base: str) -> DataFrame:
     """Append the valid order rows to the order fact; one row with the count written."""
     root = run_folder(spark, "fact_append")
     valid = conform.order_validate(read_table(spark, base, "order_feed")).where("is_valid").drop("is_valid", "errors")
-    written = store.append_table(valid, f"{root}/fact_order")
+    # By order month: an empty batch then leaves no file behind.
+    monthly = valid.withColumn("order_month", F.trunc("order_date", "month"))
+    written = store.append_table(monthly, f"{root}/fact_order", ["order_month"])
     return spark.createDataFrame([(written,)], "rows_written BIGINT")
 
 
@@ -58,6 +60,7 @@ def write_clustered_telemetry(fact: DataFrame, path: str) -> None:
         dated.repartitionByRange("reading_date", "reading_timestamp")
         .sortWithinPartitions("reading_date", "reading_timestamp")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("reading_date")
         .parquet(path)
     )
@@ -104,6 +107,10 @@ ZONE_DATES = {
 CURATED_DATES = {**ZONE_DATES, "weather_responses": "timestamp"}
 
 
+# Marks the row that stands for a date without accepted rows.
+NO_ROWS = "_no_rows"
+
+
 def _curated(name: str, df: DataFrame) -> DataFrame:
     if name == "order_feed":
         return conform.order_validate(df).where("is_valid").drop("is_valid", "errors")
@@ -122,17 +129,36 @@ def land_zones(spark: SparkSession, name: str, extract: DataFrame, root: str) ->
     Dynamic partition overwrite replaces only the load dates present in this
     extract, so reloading a day rewrites that day and nothing else.  Range
     partitioning on (load date, time) gives each date few files while a
-    heavy date still spreads over several tasks.
+    heavy date still spreads over several tasks.  A reloaded date without
+    any accepted row gets a single empty row in the curated zone, which takes
+    the place of its earlier rows and which ``read_zone`` leaves out.
     """
-    for zone, df, dates in (("raw", extract, ZONE_DATES), ("curated", _curated(name, extract), CURATED_DATES)):
-        (
-            df.withColumn("load_date", utc_date(dates[name]))
-            .repartitionByRange("load_date", dates[name])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date")
-            .parquet(f"{root}/{zone}/{name}")
-        )
+    raw = extract.withColumn("load_date", utc_date(ZONE_DATES[name]))
+    with store.staging_folder(spark, root) as staging:
+        # Staged, since range partitioning reads its input twice.
+        accepted = store.stage(spark, _curated(name, extract).withColumn("load_date", utc_date(CURATED_DATES[name])), staging)
+        rejected_days = raw.select("load_date").distinct().join(accepted.select("load_date").distinct(), "load_date", "left_anti")
+        curated = accepted.withColumn(NO_ROWS, F.lit(False)).unionByName(
+            rejected_days.withColumn(NO_ROWS, F.lit(True)), allowMissingColumns=True)
+        _replace_days(raw, ZONE_DATES[name], f"{root}/raw/{name}")
+        _replace_days(curated, CURATED_DATES[name], f"{root}/curated/{name}")
+
+
+def _replace_days(df: DataFrame, time: str, path: str) -> None:
+    """Write the load dates in ``df`` in place of their earlier rows."""
+    (
+        df.repartitionByRange("load_date", time)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_date")
+        .parquet(path)
+    )
+
+
+def read_zone(spark: SparkSession, root: str, zone: str, name: str) -> DataFrame:
+    """The rows of an extract in a zone ("raw" or "curated"), with their load date."""
+    rows = spark.read.parquet(f"{root}/{zone}/{name}")
+    return rows.where(~F.col(NO_ROWS)).drop(NO_ROWS) if NO_ROWS in rows.columns else rows
 
 
 def raw_curated_zones(spark: SparkSession, base: str) -> DataFrame:
@@ -142,7 +168,7 @@ def raw_curated_zones(spark: SparkSession, base: str) -> DataFrame:
     for name in ZONE_DATES:
         land_zones(spark, name, read_table(spark, base, name), root)
         for zone in ("raw", "curated"):
-            counts = spark.read.parquet(f"{root}/{zone}/{name}").groupBy("load_date").count().select(
+            counts = read_zone(spark, root, zone, name).groupBy("load_date").count().select(
                 F.lit(zone).alias("zone"), F.lit(name).alias("source"), "load_date", F.col("count").alias("rows")
             )
             out = counts if out is None else out.unionByName(counts)
@@ -162,7 +188,7 @@ def create_star_schema_tables(spark: SparkSession, database: str, location: str)
         cols = ddl.replace(" NOT NULL", "")
         defaults = STAR_SCHEMA_DEFAULTS.get(table, {})
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet LOCATION '{location}/{table}'")
-        for col, value in defaults.items():
+        for col, value in ({} if existed else defaults).items():
             spark.sql(f"ALTER TABLE {database}.{table} ALTER COLUMN {col} SET DEFAULT {value}")
         rows.append((table, len(star_schema(table).fields), not existed, f"{location}/{table}"))
     return spark.createDataFrame(rows, "table STRING, columns INT, created BOOLEAN, location STRING")
@@ -191,7 +217,7 @@ def conform_to_star(df: DataFrame, table: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """All five dimensions and four facts from the sources, written under ``root``."""
+    """All five dimensions and four facts from the sources, written under ``root`` in place of earlier ones."""
     sites = read_table(spark, base, "warehouse_sites")
     orders = read_table(spark, base, "order_feed")
     dim_supplier = dims.scd2_apply(dims.supplier_incoming(read_table(spark, base, "supplier_master")),
@@ -214,7 +240,7 @@ def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
     }
     rows = []
     for name, df in tables.items():
-        written = store.append_table(conform_to_star(df, name), f"{root}/{name}")
+        written = store.append_table(conform_to_star(df, name), f"{root}/{name}", mode="overwrite")
         rows.append((name, written))
     return spark.createDataFrame(rows, "table STRING, rows BIGINT")
 
@@ -224,8 +250,8 @@ def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
     return build_star_schema(spark, base, run_folder(spark, "star_schema_build"))
 
 
-def refresh_supplier_dimension(spark: SparkSession, incoming: DataFrame, root: str, seed: DataFrame | None = None,
-                               effective_at: str = dims.DEFAULT_EFFECTIVE_AT) -> DataFrame:
+def refresh_supplier_dimension(spark: SparkSession, incoming: DataFrame, root: str, effective_at: str,
+                               seed: DataFrame | None = None) -> DataFrame:
     """Apply the incoming extract to the published dimension and publish the next snapshot.
 
     The next dimension is checked (unique ``supplier_sk``, at most one
@@ -250,7 +276,7 @@ def refresh_supplier_dimension(spark: SparkSession, incoming: DataFrame, root: s
 def supplier_dimension_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The supplier dimension refreshed from the extract and published as a new snapshot."""
     root = run_folder(spark, "supplier_dimension_refresh")
-    return refresh_supplier_dimension(spark, read_table(spark, base, "supplier_master"), root,
+    return refresh_supplier_dimension(spark, read_table(spark, base, "supplier_master"), root, dims.DEFAULT_EFFECTIVE_AT,
                                       seed=read_table(spark, base, "supplier_versions"))
 
 
@@ -258,6 +284,7 @@ def demand_feature_build(spark: SparkSession, base: str) -> DataFrame:
     """Compute the demand features and store them as a table partitioned by month."""
     path = f"{run_folder(spark, 'demand_feature_build')}/demand_features"
     feats = demand.demand_features(demand.daily_demand(read_table(spark, base, "order_feed")))
-    feats.withColumn("feature_month", F.trunc("demand_date", "month")).write.mode("overwrite").partitionBy(
+    feats.withColumn("feature_month", F.trunc("demand_date", "month")).repartitionByRange("feature_month", "product_id").write.mode(
+        "overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "feature_month").parquet(path)
     return spark.read.parquet(path).select(*demand.FEATURE_COLUMNS)

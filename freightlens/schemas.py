@@ -9,52 +9,50 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> str:
-    """Schemas are kept as DDL text: readers accept it directly and it needs no session to import."""
-    return ddl
-
-
 # Source extracts, as the loads receive them.
-ORDER_FEED = _schema(
+ORDER_FEED = (
     "order_id STRING, customer_id STRING, supplier_id STRING, warehouse_id STRING, product_id STRING, "
     "quantity_ordered BIGINT, quantity_shipped BIGINT, unit_price DECIMAL(18,4), currency STRING, "
     "order_date DATE, requested_delivery DATE, actual_delivery DATE, status STRING, "
     "source_system STRING, extracted_at TIMESTAMP"
 )
-ERP_ORDER_EXTRACT = _schema(
+ERP_ORDER_EXTRACT = (
     "vbeln STRING, kunnr STRING, lifnr STRING, werks STRING, matnr STRING, kwmeng DECIMAL(15,3), "
     "lmeng DECIMAL(15,3), netpr DECIMAL(11,2), waers STRING, erdat DATE, edatu DATE"
 )
-SHIPMENT_EXTRACT = _schema(
+SHIPMENT_EXTRACT = (
     "shipment_id STRING, order_id STRING, carrier_id STRING, tracking_number STRING, "
     "origin_warehouse STRING, destination_zip STRING, weight_kg DECIMAL(18,4), shipped_at TIMESTAMP, "
     "expected_delivery DATE, actual_delivery DATE, is_on_time BOOLEAN, is_in_full BOOLEAN, "
     "source_system STRING, extracted_at TIMESTAMP, last_updated TIMESTAMP"
 )
-SENSOR_READINGS = _schema(
+SENSOR_READINGS = (
     "device_id STRING, shipment_id STRING, timestamp TIMESTAMP, temperature_c DOUBLE, "
     "humidity_pct DOUBLE, latitude DOUBLE, longitude DOUBLE, shock_g DOUBLE, battery_pct DOUBLE"
 )
-TELEMETRY_MESSAGES = _schema("topic STRING, payload BINARY, received_at TIMESTAMP")
-WEATHER_RESPONSES = _schema("location_id STRING, fetched_at TIMESTAMP, http_status INT, body STRING")
-SUPPLIER_VERSIONS = _schema(
+TELEMETRY_MESSAGES = "topic STRING, payload BINARY, received_at TIMESTAMP"
+WEATHER_RESPONSES = "location_id STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
+SUPPLIER_VERSIONS = (
     "supplier_sk BIGINT, supplier_id STRING, name STRING, country STRING, city STRING, "
     "quality_tier STRING, contract_terms_days BIGINT, effective_from TIMESTAMP_NTZ, "
     "effective_to TIMESTAMP_NTZ, is_current BOOLEAN"
 )
-SUPPLIER_MASTER = _schema(
+SUPPLIER_MASTER = (
     "supplier_id STRING, name STRING, country STRING, city STRING, quality_tier STRING, "
     "contract_terms_days BIGINT, updated_at TIMESTAMP, source_system STRING"
 )
-PRODUCT_CATALOG = _schema(
+PRODUCT_CATALOG = (
     "product_id STRING, sku STRING, name STRING, category STRING, brand STRING, "
     "unit_of_measure STRING, is_cold_chain BOOLEAN, updated_at TIMESTAMP"
 )
-WAREHOUSE_SITES = _schema(
+WAREHOUSE_SITES = (
     "warehouse_id STRING, name STRING, country STRING, city STRING, postal_code STRING, "
     "lat DECIMAL(9,6), lon DECIMAL(9,6), capacity_units BIGINT, updated_at TIMESTAMP"
 )
-CARRIER_LIST = _schema("carrier_id STRING, name STRING, sla_tier STRING, updated_at TIMESTAMP")
+CARRIER_LIST = "carrier_id STRING, name STRING, sla_tier STRING, updated_at TIMESTAMP"
+
+TRACKER_STATUS = "device_id STRING, reported_at TIMESTAMP, shipment_id STRING, battery_pct DOUBLE"
+SLA_TIER_DAYS = "sla_tier STRING, max_transit_days BIGINT"
 
 SOURCES: dict[str, str] = {
     "order_feed": ORDER_FEED,
@@ -68,14 +66,16 @@ SOURCES: dict[str, str] = {
     "product_catalog": PRODUCT_CATALOG,
     "warehouse_sites": WAREHOUSE_SITES,
     "carrier_list": CARRIER_LIST,
+    "tracker_status": TRACKER_STATUS,
+    "sla_tier_days": SLA_TIER_DAYS,
 }
 
 # Typed records produced by the decoders.
-TELEMETRY_READING = _schema(
+TELEMETRY_READING = (
     "device_id STRING, shipment_id STRING, timestamp TIMESTAMP, temperature_c DOUBLE, "
     "humidity_pct DOUBLE, latitude DOUBLE, longitude DOUBLE, shock_g DOUBLE, battery_pct DOUBLE"
 )
-WEATHER_SNAPSHOT = _schema(
+WEATHER_SNAPSHOT = (
     "location_id STRING, timestamp TIMESTAMP, temp_c DOUBLE, humidity_pct DOUBLE, wind_kmh DOUBLE, "
     "condition STRING, precip_mm DOUBLE"
 )

@@ -7,14 +7,15 @@ only the buckets a batch touches: the merged rows are first written to a
 staging folder (which also cuts lineage, so a lost executor recomputes from
 storage, not from the sources), then swapped in with dynamic partition
 overwrite.  Dimension snapshots are written to a new folder and published
-by rewriting a small pointer only after the write has succeeded.
+by adding a row to a small pointer table only after the write has succeeded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,34 +48,58 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(BUCKET_COLUMN) if BUCKET_COLUMN in df.columns else df
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Append ``df`` to the table at ``path``; returns the rows written (0 writes nothing)."""
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append") -> int:
+    """Append ``df`` to the table at ``path``, or replace the table; returns the rows written.
+
+    Only a partitioned table gets no file at all from an empty batch.
+    """
     obs = Observation("append")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new folder under ``root`` for the staged copies of one run, removed when the run ends."""
+    path = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def only_partitions(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
+    """The stored rows in the partitions that ``batch`` has rows for.
+
+    The values are few (days, months or buckets) and become a literal list,
+    so the scan lists the touched folders only.
+    """
+    values = [r[0] for r in batch.select(column).distinct().collect()]
+    known = stored.where(F.col(column).isin([v for v in values if v is not None]))
+    return known.unionByName(stored.where(F.col(column).isNull())) if None in values else known
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: str | Sequence[str],
-               partition_by: str | None = None) -> int:
+               partition_by: str | None = None, periods: DataFrame | None = None) -> int:
     """Append only rows whose key is not stored yet, so reloading the same rows adds nothing.
 
     With ``partition_by`` (a column determined by the key, such as a
     reading's date) the table is partitioned by it and only the stored
-    partitions present in the batch are checked: the semi-join on the
-    partition column lets dynamic partition pruning skip the rest.
+    partitions present in the batch are read.  Their values come from
+    ``periods``, if given: a cheaper frame with at least the same ones.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         if partition_by:
-            touched = df.select(partition_by).distinct()
-            stored = stored.join(touched, partition_by, "left_semi")
+            stored = only_partitions(stored, partition_by, df if periods is None else periods)
             df = df.join(stored.select(partition_by, *keys), [partition_by, *keys], "left_anti")
         else:
-            df = df.join(stored.select(*keys).distinct(), keys, "left_anti")
+            df = df.join(stored.select(*keys), keys, "left_anti")
     if partition_by:
         # Range-partition on (partition, key) so each task writes few
         # partitions and a heavy partition still spreads over several tasks.
@@ -134,8 +159,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: Se
         latest = latest.withColumn(BUCKET_COLUMN, fresh_part)
     if exists:
         stored = spark.read.parquet(path).withColumn(BUCKET_COLUMN, F.col(BUCKET_COLUMN).cast("string"))
-        touched = latest.select(BUCKET_COLUMN).distinct()
-        stored = stored.join(touched, BUCKET_COLUMN, "left_semi").select(*latest.columns)
+        latest = stage(spark, latest, staging)
+        stored = only_partitions(stored, BUCKET_COLUMN, latest).select(*latest.columns)
         candidates = stored.unionByName(latest)
     else:
         candidates = latest
@@ -163,7 +188,20 @@ def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_cursor(spark: SparkSession, path: str, source: str, value) -> None:
+def append_numbered(spark: SparkSession, path: str, value: str | None) -> None:
+    """Add a value that readers take instead of the earlier ones; those stay, so a failed write loses nothing."""
+    number = spark.read.parquet(path).agg(F.max("number")).first()[0] + 1 if table_exists(spark, path) else 0
+    spark.createDataFrame([(number, value)], "number LONG, value STRING").coalesce(1).write.mode("append").parquet(path)
+
+
+def latest_numbered(spark: SparkSession, path: str) -> str | None:
+    """The value added last, or None."""
+    if not table_exists(spark, path):
+        return None
+    return spark.read.schema("number LONG, value STRING").parquet(path).agg(F.max(F.struct("number", "value"))).first()[0]["value"]
+
+
+def write_cursor(spark: SparkSession, path: str, value) -> None:
     """Store a load's cursor; called only after the load's write has succeeded.
 
     Times are stored as ISO text with a UTC offset (collected timestamps are
@@ -171,17 +209,12 @@ def write_cursor(spark: SparkSession, path: str, source: str, value) -> None:
     """
     if isinstance(value, dt.datetime):
         value = value.astimezone(dt.timezone.utc).isoformat(sep=" ")
-    spark.createDataFrame([(source, None if value is None else str(value))], "source STRING, cursor STRING").write.mode(
-        "overwrite"
-    ).parquet(path)
+    append_numbered(spark, path, None if value is None else str(value))
 
 
 def read_cursor(spark: SparkSession, path: str) -> str | None:
     """The stored cursor of a load, or None before its first run."""
-    if not table_exists(spark, path):
-        return None
-    row = spark.read.parquet(path).select("cursor").first()
-    return None if row is None else row[0]
+    return latest_numbered(spark, path)
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, check=None) -> str:
@@ -195,13 +228,11 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, check=None)
     df.write.mode("errorifexists").parquet(snapshot)
     if check is not None:
         check(spark.read.parquet(snapshot))
-    spark.createDataFrame([(snapshot,)], "snapshot STRING").write.mode("overwrite").parquet(f"{root.rstrip('/')}/_current")
+    append_numbered(spark, f"{root.rstrip('/')}/_current", snapshot)
     return snapshot
 
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The published snapshot under ``root``, or None before the first publication."""
-    pointer = f"{root.rstrip('/')}/_current"
-    if not table_exists(spark, pointer):
-        return None
-    return spark.read.parquet(spark.read.parquet(pointer).first()[0])
+    snapshot = latest_numbered(spark, f"{root.rstrip('/')}/_current")
+    return None if snapshot is None else spark.read.parquet(snapshot)

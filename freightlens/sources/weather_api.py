@@ -58,8 +58,8 @@ def call_with_retries(transport: Transport, lat: float, lon: float, location_id:
 
 
 def fetch_weather(locations: DataFrame, transport: Transport, attempts: int = 3, timeout: float = 30.0,
-                  max_wait: float = 30.0) -> DataFrame:
-    """Call the service once per ``(location_id, lat, lon)`` row; one response row each."""
+                  max_wait: float = 30.0, tasks: int = 16) -> DataFrame:
+    """Call the service once per ``(location_id, lat, lon)`` row, spread over ``tasks``; one response row each."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [call_with_retries(transport, float(r.lat), float(r.lon), r.location_id, attempts, timeout, max_wait)
@@ -68,7 +68,7 @@ def fetch_weather(locations: DataFrame, transport: Transport, attempts: int = 3,
             out["http_status"] = out["http_status"].astype("Int32")
             out["attempts"] = out["attempts"].astype("Int32")
             yield out
-    return locations.select("location_id", F.col("lat").cast("double"), F.col("lon").cast("double")).mapInPandas(run, RESPONSE_SCHEMA)
+    return locations.select("location_id", F.col("lat").cast("double"), F.col("lon").cast("double")).repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def warehouse_locations(sites: DataFrame) -> DataFrame:

@@ -31,13 +31,15 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def message_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw ``(topic, payload, received_at)`` messages read as a stream of Parquet files."""
-    return (
-        spark.readStream.schema(TELEMETRY_MESSAGES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source_path(path))
-    )
+def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw ``(topic, payload, received_at)`` messages read as a stream of Parquet files.
+
+    A trigger takes all files that have arrived, unless the caller caps them.
+    """
+    reader = spark.readStream.schema(TELEMETRY_MESSAGES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(path))
 
 
 def _batch_writer(path: str):

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from freightlens.operators import conform, messages
@@ -76,8 +78,8 @@ def test_star_tables_created_once(spark, scratch):
 def test_supplier_refresh_twice_changes_nothing_more(spark, data_dir, scratch):
     base = str(data_dir / "sf0.001")
     master = read_table(spark, base, "supplier_master")
-    first = publish.refresh_supplier_dimension(spark, master, scratch, seed=read_table(spark, base, "supplier_versions"))
-    second = publish.refresh_supplier_dimension(spark, master, scratch)
+    first = publish.refresh_supplier_dimension(spark, master, scratch, "2026-07-01 00:00:00", seed=read_table(spark, base, "supplier_versions"))
+    second = publish.refresh_supplier_dimension(spark, master, scratch, "2026-08-01 00:00:00")
     assert rows(first) == rows(second)
 
 
@@ -146,6 +148,60 @@ def test_every_configured_load_records_gates(spark, data_dir, scratch):
     base = str(data_dir / "sf0.001")
     for source in loads.SOURCES:
         loads.configured_incremental_load(spark, source, read_table(spark, base, source), scratch)
-        load = loads.SOURCES[source]["load"].__name__
+        load = loads.SOURCES[source].__name__
         gates = spark.read.parquet(f"{scratch}/quality/{load}")
         assert {"row_count_ratio", "null_rate"} <= {r["check"] for r in gates.collect()}, source
+
+
+def test_second_run_resumes_from_its_cursor(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    raw = read_table(spark, base, "telemetry_messages")
+    cut = F.lit("2026-06-01").cast("timestamp")
+    first = loads.telemetry_load(spark, raw.where(F.col("received_at") < cut), scratch)
+    second = loads.telemetry_load(spark, raw, scratch)
+    assert str(second["cursor"]) > str(first["cursor"]) and second["rows_written"] > 0
+    # Only messages from the first cursor on were decoded again, and late readings are among them.
+    checked = spark.read.parquet(f"{scratch}/quality/telemetry_load").where("check = 'row_count_ratio'").orderBy("checked_at").collect()
+    assert len(checked) == 2
+    whole = loads.telemetry_load(spark, raw, f"{scratch}/whole")["fact"]
+    assert rows(second["fact"].select("reading_id")) == rows(whole.select("reading_id"))
+    assert loads.telemetry_load(spark, raw, scratch)["rows_written"] == 0
+    assert not list((Path(scratch) / "_staging").iterdir())
+
+
+def test_appends_read_only_touched_partitions(spark, scratch):
+    days = spark.range(40).selectExpr("id AS k", "date_add(DATE'2026-01-01', cast(id AS int)) AS day")
+    store.append_new(spark, days, f"{scratch}/t", "k", "day")
+    kept = store.only_partitions(spark.read.parquet(f"{scratch}/t"), "day", days.where("k < 2"))
+    assert "PartitionFilters: [day" in kept._jdf.queryExecution().executedPlan().toString() and kept.count() == 2
+
+
+def test_star_schema_can_be_built_again(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    first = rows(publish.build_star_schema(spark, base, scratch))
+    assert rows(publish.build_star_schema(spark, base, scratch)) == first
+    assert {r.table: spark.read.parquet(f"{scratch}/{r.table}").count() for r in first} == {r.table: r.rows for r in first}
+
+
+def test_reload_with_every_row_rejected_clears_the_day(spark, data_dir, scratch):
+    orders = read_table(spark, str(data_dir / "sf0.001"), "order_feed")
+    publish.land_zones(spark, "order_feed", orders, scratch)
+    day = publish.read_zone(spark, scratch, "curated", "order_feed").agg(F.min("load_date")).first()[0]
+    bad = orders.where(F.to_date("extracted_at") == F.lit(day)).withColumn("quantity_ordered", F.lit(-1).cast("long"))
+    before = publish.read_zone(spark, scratch, "curated", "order_feed").where(F.col("load_date") != F.lit(day)).count()
+    publish.land_zones(spark, "order_feed", bad, scratch)
+    after = publish.read_zone(spark, scratch, "curated", "order_feed")
+    assert after.where(F.col("load_date") == F.lit(day)).count() == 0 and after.count() == before
+
+
+def test_numbered_values_survive_a_failed_write(spark, scratch):
+    store.write_cursor(spark, f"{scratch}/c", "2026-01-01")
+    (Path(scratch) / "c" / "_temporary").mkdir()  # what a write that broke off leaves
+    assert store.read_cursor(spark, f"{scratch}/c") == "2026-01-01"
+    store.write_cursor(spark, f"{scratch}/c", "2025-12-31")
+    assert store.read_cursor(spark, f"{scratch}/c") == "2025-12-31"
+
+
+def test_empty_append_writes_no_file(spark, scratch):
+    empty = spark.createDataFrame([], "a long, m date")
+    assert store.append_table(empty, f"{scratch}/e", ["m"]) == 0 and not store.table_exists(spark, f"{scratch}/e")
