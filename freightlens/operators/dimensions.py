@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,25 +109,44 @@ def scd2_unchanged_records(incoming: DataFrame, dimension: DataFrame) -> DataFra
     return scd2_classify(incoming, dimension).where(F.col("change") == "unchanged").select(*incoming.columns)
 
 
-def scd2_apply(incoming: DataFrame, dimension: DataFrame, effective_at=DEFAULT_EFFECTIVE_AT) -> DataFrame:
+@dataclass(frozen=True)
+class VersionedDimension:
+    """Which columns of a versioned dimension are its key, its surrogate key, its content, and what opens a version."""
+
+    key: str
+    surrogate: str
+    attributes: tuple[str, ...]
+    tracked: tuple[str, ...]
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.surrogate, *self.attributes, "effective_from", "effective_to", "is_current"]
+
+
+SUPPLIERS = VersionedDimension("supplier_id", "supplier_sk", tuple(SUPPLIER_ATTRIBUTES), tuple(SUPPLIER_TRACKED))
+PRODUCTS = VersionedDimension("product_id", "product_sk", tuple(PRODUCT_ATTRIBUTES), tuple(PRODUCT_ATTRIBUTES[1:]))
+
+
+def scd2_apply(incoming: DataFrame, dimension: DataFrame, effective_at=DEFAULT_EFFECTIVE_AT,
+               kind: VersionedDimension = SUPPLIERS) -> DataFrame:
     """The complete next dimension: history kept, changed versions closed, new versions opened.
 
-    No row is deleted and absent keys stay as they are.  New versions get
-    ``surrogate_key(supplier_id, effective_from)``.
+    No row is deleted and absent keys stay as they are.  New versions get a
+    surrogate key hashed from the natural key and ``effective_from``.
     """
     at = _ntz(effective_at)
-    tagged = scd2_classify(incoming, dimension)
-    changed = tagged.where(F.col("change") == "changed").select("supplier_id").withColumn("_chg", F.lit(True))
+    tagged = scd2_classify(incoming, dimension, kind.key, kind.tracked)
+    changed = tagged.where(F.col("change") == "changed").select(kind.key).withColumn("_chg", F.lit(True))
     closing = F.coalesce(F.col("_chg"), F.lit(False)) & F.col("is_current")
-    old = dimension.join(changed, "supplier_id", "left").select(
-        "supplier_sk", *SUPPLIER_ATTRIBUTES,
+    old = dimension.join(changed, kind.key, "left").select(
+        kind.surrogate, *kind.attributes,
         "effective_from",
         F.when(closing, at).otherwise(F.col("effective_to")).alias("effective_to"),
         F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
-    new = open_versions(tagged.where(F.col("change").isin("new", "changed")).select(*SUPPLIER_ATTRIBUTES), at)
-    new = new.withColumn("supplier_sk", surrogate_key("supplier_id", ntz_micros("effective_from"))).select(*SUPPLIER_DIMENSION)
-    return old.select(*SUPPLIER_DIMENSION).unionByName(new)
+    new = open_versions(tagged.where(F.col("change").isin("new", "changed")).select(*kind.attributes), at)
+    new = new.withColumn(kind.surrogate, surrogate_key(kind.key, ntz_micros("effective_from")))
+    return old.select(*kind.columns).unionByName(new.select(*kind.columns))
 
 
 def scd2_history_replay(master: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -176,13 +196,15 @@ def scd2_history_replay(master: DataFrame, dimension: DataFrame) -> DataFrame:
     return old.unionByName(versions.select(*SUPPLIER_DIMENSION))
 
 
+def product_incoming(catalog: DataFrame) -> DataFrame:
+    """A product extract reduced to the latest row per product, ``is_cold_chain`` false where it is unknown."""
+    latest = latest_by(catalog.select(*PRODUCT_ATTRIBUTES, "updated_at"), "product_id", "updated_at")
+    return latest.select(*PRODUCT_ATTRIBUTES[:-1], F.coalesce("is_cold_chain", F.lit(False)).alias("is_cold_chain"))
+
+
 def product_initial_load(catalog: DataFrame, effective_at=DEFAULT_EFFECTIVE_AT) -> DataFrame:
     """First load of the product dimension: one open version per product (latest row)."""
-    latest = latest_by(catalog, "product_id", "updated_at")
-    rows = latest.select(
-        *PRODUCT_ATTRIBUTES[:-1], F.coalesce("is_cold_chain", F.lit(False)).alias("is_cold_chain")
-    )
-    out = open_versions(rows, _ntz(effective_at))
+    out = open_versions(product_incoming(catalog), _ntz(effective_at))
     return out.select(surrogate_key("product_id", ntz_micros("effective_from")).alias("product_sk"), *out.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.dates import utc_date, utc_instant
 from freightlens.functions.numeric import pct
+from freightlens.functions.text import strip_ws
 from freightlens.operators.conform import shipment_conform
 
 SHIPMENT_STATE = [
@@ -99,3 +100,22 @@ def weather_delay_impact(state: DataFrame, postal_codes: DataFrame, daily_weathe
     return joined.groupBy((F.col("precip_mm_sum") > 0).alias("wet")).agg(
         F.count(F.lit(1)).alias("shipments"), F.count_if(F.col("is_on_time")).alias("_on_time")
     ).select("wet", "shipments", pct(F.col("_on_time"), F.col("shipments")).alias("on_time_pct"))
+
+
+def carrier_sla_breaches(state: DataFrame, carriers: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Deliveries per carrier and month that took longer than the carrier's SLA tier allows.
+
+    ``state`` has the latest state per shipment, ``carriers`` one row per
+    carrier.  Without allowed days for its tier a carrier keeps its rows,
+    with null breaches.
+    """
+    tier = F.upper(strip_ws("sla_tier"))
+    allowed = carriers.select("carrier_id", tier.alias("sla_tier")).join(tiers, "sla_tier", "left")
+    days = F.date_diff("actual_delivery", utc_date("shipped_at"))
+    # Counted by days in transit first: the join then sees a few rows per carrier and month.
+    taken = state.where(F.col("actual_delivery").isNotNull()).groupBy(
+        "carrier_id", F.trunc("actual_delivery", "month").alias("delivery_month"), days.alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    late = F.when(F.col("max_transit_days").isNotNull(), F.when(F.col("days") > F.col("max_transit_days"), F.col("n")).otherwise(0))
+    months = taken.join(allowed, "carrier_id", "left").groupBy("carrier_id", "delivery_month", "sla_tier", "max_transit_days").agg(
+        F.sum("n").alias("deliveries"), F.sum(late).alias("breaches"))
+    return months.withColumn("breach_pct", 100.0 * F.col("breaches") / F.col("deliveries"))

@@ -264,3 +264,17 @@ def daily_active_devices(readings: DataFrame, method: str = "exact", rsd: float
     if method == "sketch":
         return days.groupBy("day").agg(F.approx_count_distinct("device_id", rsd).cast("bigint").alias("active_devices"))
     return days.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("active_devices"))
+
+
+def battery_low_alerts(readings: DataFrame, reports: DataFrame, state: DataFrame, threshold: float = 20.0) -> DataFrame:
+    """Devices whose latest battery reading is below ``threshold`` percent while their shipment is on its way.
+
+    ``readings`` and ``reports`` both name their time ``reading_time``.  Of
+    several readings at the latest time the lowest counts.
+    """
+    columns = ["device_id", "shipment_id", "reading_time", "battery_pct"]
+    known = readings.select(*columns).unionByName(reports.select(*columns)).where(valid_double("battery_pct").isNotNull())
+    order = F.struct((-F.unix_micros("reading_time")).alias("age"), "battery_pct", F.col("shipment_id").isNull().alias("none"), "shipment_id", "reading_time")
+    latest = known.groupBy("device_id").agg(F.min(order).alias("last")).select("device_id", "last.shipment_id", "last.reading_time", "last.battery_pct")
+    active = state.where(F.col("actual_delivery").isNull()).select("shipment_id", "carrier_id", "expected_delivery")
+    return latest.where(F.col("battery_pct") < threshold).join(active, "shipment_id").select(*columns, "carrier_id", "expected_delivery")

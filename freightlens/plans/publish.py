@@ -250,34 +250,45 @@ def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
     return build_star_schema(spark, base, run_folder(spark, "star_schema_build"))
 
 
-def refresh_supplier_dimension(spark: SparkSession, incoming: DataFrame, root: str, effective_at: str,
-                               seed: DataFrame | None = None) -> DataFrame:
-    """Apply the incoming extract to the published dimension and publish the next snapshot.
+def refresh_dimension(spark: SparkSession, incoming: DataFrame, root: str, effective_at: str, kind: dims.VersionedDimension,
+                      seed: DataFrame | None = None) -> DataFrame:
+    """Apply one row per key to the published dimension and publish the next snapshot.
 
-    The next dimension is checked (unique ``supplier_sk``, at most one
-    current version per supplier) before the pointer moves to it.
+    ``seed`` is the dimension before the first publication.  The next one is
+    checked (unique surrogate keys, at most one current version per key)
+    before readers are pointed to it.
     """
     current = store.current_snapshot(spark, root)
     if current is None:
         current = seed
-    nxt = dims.scd2_apply(dims.supplier_incoming(incoming), current, effective_at)
-    legacy = current.where("is_current").groupBy("supplier_id").count().where("count > 1").select("supplier_id")
+    following = dims.scd2_apply(incoming, current, effective_at, kind)
+    many = lambda versions: versions.where("is_current").groupBy(kind.key).count().where("count > 1").select(kind.key)
+    legacy = many(current)
 
     def check(written: DataFrame) -> None:
-        dims.assert_unique(written, ["supplier_sk"], "supplier dimension")
-        # Suppliers that already had two current versions keep them until they change.
-        many = written.where("is_current").groupBy("supplier_id").count().where("count > 1")
-        if many.join(legacy, "supplier_id", "left_anti").limit(1).count():
-            raise ValueError("supplier dimension: a supplier has more than one current version")
+        dims.assert_unique(written, [kind.surrogate], f"{kind.key} dimension")
+        # Keys that already had two current versions keep them until they change.
+        if many(written).join(legacy, kind.key, "left_anti").limit(1).count():
+            raise ValueError(f"{kind.key} dimension: a key has more than one current version")
 
-    return spark.read.parquet(store.publish_snapshot(spark, nxt, root, check))
+    return spark.read.parquet(store.publish_snapshot(spark, following, root, check))
 
 
 def supplier_dimension_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The supplier dimension refreshed from the extract and published as a new snapshot."""
-    root = run_folder(spark, "supplier_dimension_refresh")
-    return refresh_supplier_dimension(spark, read_table(spark, base, "supplier_master"), root, dims.DEFAULT_EFFECTIVE_AT,
-                                      seed=read_table(spark, base, "supplier_versions"))
+    incoming = dims.supplier_incoming(read_table(spark, base, "supplier_master"))
+    return refresh_dimension(spark, incoming, run_folder(spark, "supplier_dimension_refresh"), dims.DEFAULT_EFFECTIVE_AT, dims.SUPPLIERS,
+                             seed=read_table(spark, base, "supplier_versions"))
+
+
+def product_dimension_refresh(spark: SparkSession, base: str, first_until: str = "2025-10-01 00:00:00",
+                              effective_at: str = dims.DEFAULT_EFFECTIVE_AT) -> DataFrame:
+    """The product dimension after two extracts: rows updated before ``first_until`` open it, the rest are applied."""
+    root = run_folder(spark, "product_dimension_refresh")
+    catalog = read_table(spark, base, "product_catalog")
+    early = F.col("updated_at") < utc_instant(first_until)
+    store.publish_snapshot(spark, dims.product_initial_load(catalog.where(early), first_until), root)
+    return refresh_dimension(spark, dims.product_incoming(catalog.where(~early)), root, effective_at, dims.PRODUCTS)
 
 
 def demand_feature_build(spark: SparkSession, base: str) -> DataFrame:

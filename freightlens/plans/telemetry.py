@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import messages, telemetry
+from freightlens.operators import messages, shipments, telemetry
 from freightlens.operators.facts import fact_telemetry_build as build_telemetry_facts
 from freightlens.sources.tables import read_table
 
@@ -76,3 +76,11 @@ def telemetry_json_decode(spark: SparkSession, base: str) -> DataFrame:
 def telemetry_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per device: message count, late messages and delivery lag extremes."""
     return messages.telemetry_arrival_lag(messages.telemetry_json_decode(read_table(spark, base, "telemetry_messages")))
+
+
+def battery_low_alerts(spark: SparkSession, base: str, threshold: float = 20.0) -> DataFrame:
+    """Sensors and trackers running low while they travel on a shipment that is not delivered yet."""
+    state, _ = shipments.shipment_state(read_table(spark, base, "shipment_extract"))
+    return telemetry.battery_low_alerts(
+        read_table(spark, base, "sensor_readings").withColumnRenamed("timestamp", "reading_time"),
+        read_table(spark, base, "tracker_status").withColumnRenamed("reported_at", "reading_time"), state, threshold)

@@ -150,3 +150,10 @@ def dq_key_resolution(spark: SparkSession, base: str) -> DataFrame:
         ("origin_warehouse_sk", wh, "warehouse_sk", "fact_shipment.origin_warehouse_sk"),
     ])
     return order_gates.unionByName(shipment_gates)
+
+
+def carrier_sla_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """Late deliveries per carrier and delivery month, against the transit days of the carrier's SLA tier."""
+    state, _ = shipments.shipment_state(read_table(spark, base, "shipment_extract"))
+    carriers = dims.carrier_dimension(read_table(spark, base, "carrier_list"))
+    return shipments.carrier_sla_breaches(state, carriers, read_table(spark, base, "sla_tier_days"))

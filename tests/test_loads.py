@@ -2,7 +2,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from freightlens.operators import conform, messages
+from freightlens.operators import conform, dimensions as dims, messages
 from freightlens.operators.facts import fact_telemetry_build
 from freightlens.plans import loads, publish
 from freightlens.sources import store
@@ -77,9 +77,10 @@ def test_star_tables_created_once(spark, scratch):
 
 def test_supplier_refresh_twice_changes_nothing_more(spark, data_dir, scratch):
     base = str(data_dir / "sf0.001")
-    master = read_table(spark, base, "supplier_master")
-    first = publish.refresh_supplier_dimension(spark, master, scratch, "2026-07-01 00:00:00", seed=read_table(spark, base, "supplier_versions"))
-    second = publish.refresh_supplier_dimension(spark, master, scratch, "2026-08-01 00:00:00")
+    incoming = dims.supplier_incoming(read_table(spark, base, "supplier_master"))
+    seed = read_table(spark, base, "supplier_versions")
+    first = publish.refresh_dimension(spark, incoming, scratch, "2026-07-01 00:00:00", dims.SUPPLIERS, seed)
+    second = publish.refresh_dimension(spark, incoming, scratch, "2026-08-01 00:00:00", dims.SUPPLIERS)
     assert rows(first) == rows(second)
 
 

@@ -23,6 +23,8 @@ JOBS.update({
     "metrics_publish": publish.metrics_publish,
     "supplier_dimension_refresh": publish.supplier_dimension_refresh,
     "demand_feature_build": publish.demand_feature_build,
+    "carrier_sla_breaches": warehouse.carrier_sla_breaches,
+    "battery_low_alerts": telemetry.battery_low_alerts,
     "stream_telemetry_ingest": streams.stream_telemetry_ingest,
     "stream_cold_chain_alerts": streams.stream_cold_chain_alerts,
     "stream_telemetry_window_agg": streams.stream_telemetry_window_agg,
@@ -62,3 +64,15 @@ def test_order_facts_without_load_time(spark, sf001, duck, data_dir):
     for base, con in ((sf001, duck), (str(data_dir / "odd"), duck_connection(str(data_dir / "odd")))):
         df = warehouse.fact_order_build(spark, base).drop("loaded_at")
         assert compare(df, con, sql) is None
+
+
+def test_product_versions_without_keys(spark, sf001, duck, data_dir):
+    from pathlib import Path
+
+    import freightlens.operators as ops
+
+    sql = (Path(ops.__file__).parent / "product_versions.sql").read_text()
+    for base, con in ((sf001, duck), (str(data_dir / "odd"), duck_connection(str(data_dir / "odd")))):
+        versions = publish.product_dimension_refresh(spark, base)
+        assert versions.select("product_sk").distinct().count() == versions.count()
+        assert compare(versions.drop("product_sk"), con, sql) is None
