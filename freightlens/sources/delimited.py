@@ -13,23 +13,24 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
     "nullValue": "",
-    "mode": "PERMISSIVE",
+    "mode": "FAILFAST",
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False, **options: str) -> DataFrame:
     """Read CSV files with a header under ``schema`` (never inferred).
 
-    White space inside fields is kept, quoted commas, quotes and line breaks
-    survive, and an empty field reads as null.
+    White space inside fields is kept, quoted commas and quotes survive, and
+    an empty field reads as null.  A malformed value fails the read.  Large
+    files are split over tasks; fields with line breaks need ``multi_line``,
+    which reads each file in one task.
     """
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **options}).csv(path)
+    return spark.read.schema(schema).options(**{**CSV_OPTIONS, **options}).csv(path, multiLine=multi_line)
 
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -206,3 +206,23 @@ def test_numbered_values_survive_a_failed_write(spark, scratch):
 def test_empty_append_writes_no_file(spark, scratch):
     empty = spark.createDataFrame([], "a long, m date")
     assert store.append_table(empty, f"{scratch}/e", ["m"]) == 0 and not store.table_exists(spark, f"{scratch}/e")
+
+
+def test_load_command_runs_twice(spark, data_dir, scratch, capsys):
+    from freightlens.__main__ import main
+
+    for _ in range(2):
+        main(["load", "weather_responses", str(data_dir / "sf0.001"), scratch])
+    first, second = capsys.readouterr().out.splitlines()
+    assert first == second and first.startswith("weather_responses\trows in fact ")
+
+
+def test_large_csv_is_read_in_several_partitions(spark, scratch):
+    from freightlens.sources.delimited import read_csv
+
+    spark.range(200_000).coalesce(1).write.option("header", "true").csv(f"{scratch}/csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert read_csv(spark, f"{scratch}/csv", "id LONG").rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
