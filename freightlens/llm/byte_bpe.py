@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.vocabulary import PIECE_PATTERN, ByteLevelVocabulary, WordCache, read_vocabulary, split_words
 
-MEMO_PAIRS = 400_000
+MEMO_PAIRS = 250_000
 
 
 class BacktrackingEncoder:
@@ -39,7 +39,7 @@ class BacktrackingEncoder:
         for token, i in self.rank.items():
             self.matches.add_word(token, i)
         self.matches.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by the left token's id, shifted, and the right one's
 
     def longest_prefix(self, token: str) -> int | None:
         """The longest token that ``token`` starts with, other than itself."""
@@ -62,7 +62,7 @@ class BacktrackingEncoder:
         if len(self.fits) >= MEMO_PAIRS:
             self.fits.clear()
         a, b = self.text[left], self.text[right]
-        fit = self.fits[left, right] = self.merge(a + b) == [a, b]
+        fit = self.fits[left << 32 | right] = self.merge(a + b) == [a, b]
         return fit
 
     def encode(self, piece: str) -> list[int]:
@@ -84,7 +84,7 @@ class BacktrackingEncoder:
             after = at + size[token]
             fit = after not in dead
             if fit and path:
-                fit = known((path[-1], token))
+                fit = known(path[-1] << 32 | token)
                 if fit is None:
                     fit = self.compatible(path[-1], token)
             if not fit:
@@ -103,12 +103,12 @@ def text_encoder(vocabulary: ByteLevelVocabulary):
 
     pieces = regex.compile(PIECE_PATTERN).findall
     encoder = BacktrackingEncoder(vocabulary)
-    known = WordCache(lambda piece: packed(encoder.encode(piece.encode().decode("latin-1"))), limit=200_000)
+    known = WordCache(lambda piece: packed(encoder.encode(piece.encode().decode("latin-1"))), limit=150_000)
 
     def encode(text: str) -> bytes:
         return b"".join(map(known.__getitem__, pieces(text)))
 
-    words = WordCache(lambda word: encode(" " + word), limit=200_000)
+    words = WordCache(lambda word: encode(" " + word), limit=150_000)
 
     def encode_text(text: str) -> bytes:
         first, *rest = split_words(text)
