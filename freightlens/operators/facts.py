@@ -54,6 +54,15 @@ def fact_order_build(orders: DataFrame, suppliers: DataFrame, warehouses: DataFr
     )
 
 
+def shipment_keys(state: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The shipments with carrier_sk and, as of shipping, origin_warehouse_sk."""
+    with_carrier = state.join(carriers.select("carrier_id", "carrier_sk"), "carrier_id", "left")
+    return resolve_key(
+        with_carrier, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk", may_overlap=False),
+        "origin_warehouse", "warehouse_id", utc_wall_clock("shipped_at"), "warehouse_sk",
+    ).withColumnRenamed("warehouse_sk", "origin_warehouse_sk")
+
+
 def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataFrame, fact_orders: DataFrame,
                         extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Shipment facts: carrier and origin keys, delivery date keys, on-time and in-full flags.
@@ -62,15 +71,10 @@ def fact_shipment_build(state: DataFrame, carriers: DataFrame, warehouses: DataF
     its order shipped in full; null when the order has no fact row.
     ``extra_columns`` of the state ride along for reports grouped on them.
     """
-    with_carrier = state.join(carriers.select("carrier_id", "carrier_sk"), "carrier_id", "left")
-    with_origin = resolve_key(
-        with_carrier, point_in_time_segments(warehouses, "warehouse_id", "warehouse_sk", may_overlap=False),
-        "origin_warehouse", "warehouse_id", utc_wall_clock("shipped_at"), "warehouse_sk",
-    ).withColumnRenamed("warehouse_sk", "origin_warehouse_sk")
     orders = fact_orders.select(
         F.col("order_id").alias("_oid"), (F.col("quantity_shipped") >= F.col("quantity_ordered")).alias("_order_in_full")
     )
-    joined = with_origin.join(orders, F.col("order_id") == F.col("_oid"), "left")
+    joined = shipment_keys(state, carriers, warehouses).join(orders, F.col("order_id") == F.col("_oid"), "left")
     return joined.select(
         "shipment_id", "order_id", "carrier_sk", "origin_warehouse_sk", "destination_zip", "shipped_at",
         F.col("expected_delivery").alias("expected_delivery_key"),

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import utc_date, utc_instant
@@ -47,12 +46,13 @@ def shipment_state(shipments: DataFrame, since=None) -> tuple[DataFrame, DataFra
     if since is not None:
         shipments = shipments.where(F.col("last_updated") >= utc_instant(since))
     checked = shipment_conform(shipments)
-    rejected = checked.where(~F.col("is_valid"))
+    return accepted_state(checked), checked.where(~F.col("is_valid"))
+
+
+def accepted_state(checked: DataFrame) -> DataFrame:
+    """Latest state per shipment among the valid rows of ``shipment_conform``."""
     latest = latest_shipment_rows(checked.where("is_valid").drop("is_valid", "errors"))
-    state = latest.withColumn(
-        "is_on_time", F.coalesce(F.col("is_on_time"), F.col("actual_delivery") <= F.col("expected_delivery"))
-    )
-    return state, rejected
+    return latest.withColumn("is_on_time", F.coalesce(F.col("is_on_time"), F.col("actual_delivery") <= F.col("expected_delivery")))
 
 
 def carrier_performance(state: DataFrame) -> DataFrame:
@@ -119,3 +119,32 @@ def carrier_sla_breaches(state: DataFrame, carriers: DataFrame, tiers: DataFrame
     months = taken.join(allowed, "carrier_id", "left").groupBy("carrier_id", "delivery_month", "sla_tier", "max_transit_days").agg(
         F.sum("n").alias("deliveries"), F.sum(late).alias("breaches"))
     return months.withColumn("breach_pct", 100.0 * F.col("breaches") / F.col("deliveries"))
+
+
+def order_shipment_reconciliation(orders: DataFrame, state: DataFrame) -> DataFrame:
+    """Where orders and the warehouse system's shipments disagree, one row per finding.
+
+    ``orders`` has one row per order and ``state`` one per shipment, both
+    trimmed.  NO_SHIPMENT: a shipped or delivered order without shipment;
+    NO_ORDER: a shipment of an unknown order; DELIVERY_DATE and ORIGIN: a pair
+    that differs in delivery date, or in origin warehouse other than in case.
+    """
+    left = orders.select(F.col("order_id").alias("ordered"), "status", "warehouse_id", F.col("actual_delivery").alias("order_delivery"))
+    right = state.select("order_id", "shipment_id", "origin_warehouse", "actual_delivery")
+    both = left.join(right, F.col("ordered") == F.col("order_id"), "full")
+    paired = F.col("ordered").isNotNull() & F.col("shipment_id").isNotNull()
+
+    def finding(condition: Column, issue: str, order_value: Column, shipment_value: Column) -> Column:
+        text = lambda value: value.cast("string")
+        return F.when(condition, F.struct(F.lit(issue).alias("issue"), F.coalesce("ordered", "order_id").alias("order_id"), "shipment_id",
+                                          text(order_value).alias("order_value"), text(shipment_value).alias("shipment_value")))
+
+    none = F.lit(None)
+    findings = F.array(
+        finding(F.col("shipment_id").isNull() & F.col("status").isin("SHIPPED", "DELIVERED"), "NO_SHIPMENT", none, none),
+        finding(F.col("ordered").isNull(), "NO_ORDER", none, none),
+        finding(paired & ~F.col("order_delivery").eqNullSafe(F.col("actual_delivery")), "DELIVERY_DATE",
+                F.col("order_delivery"), F.col("actual_delivery")),
+        finding(paired & ~F.lower("warehouse_id").eqNullSafe(F.lower("origin_warehouse")), "ORIGIN",
+                F.col("warehouse_id"), F.col("origin_warehouse")))
+    return both.select(F.inline(F.array_compact(findings)))

@@ -6,17 +6,17 @@ Design notes for scale:
   by key; AQE turns the join into a broadcast when the statistics are small
   and splits a skewed device otherwise.  Pooled statistics are a scalar
   subquery, never an empty ``partitionBy()``.
-* Sequential logic (excursion runs) windows over (device, day), never over a
-  whole device, so a gateway holding a third of all readings is spread over
-  as many tasks as it has days.  Runs crossing midnight are stitched on a
-  per-day summary that grows with the calendar, not with the readings.
-* Gap filling generates the empty windows between consecutive observed
-  windows, chunked so a device with a broken clock cannot make one task
-  emit billions of rows.
+* Sequential logic (excursion runs, time outside a range) works on (device,
+  hour), never on a whole device, so a gateway holding a third of all readings
+  is spread over as many tasks as it has hours.  What crosses an hour is
+  stitched on an hourly summary that grows with the calendar, not with the
+  readings.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ COLD_CHAIN_MIN = 2.0
 COLD_CHAIN_MAX = 8.0
 ZSCORE_THRESHOLD = 2.5
 ZSCORE_MIN_VALUES = 5
+MICROS_PER_HOUR = 3_600_000_000
 ALERT_COLUMNS = ["device_id", "shipment_id", "timestamp", "metric", "value", "min_allowed", "max_allowed", "severity"]
 
 
@@ -54,73 +55,86 @@ def cold_chain_breach_count(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi:
     return readings.agg(F.count_if(breach_condition(F.col("temperature_c"), lo, hi)).alias("breach_count"))
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One reading per (device_id, timestamp); repeated deliveries are identical."""
-    return readings.dropDuplicates(["device_id", "timestamp"])
-
+def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:
+    """The given columns (all by default) of one reading per (device_id, timestamp).
 
-WINDOW_METRICS = ["temperature_c", "humidity_pct"]
+    Repeated deliveries are identical, so a plain ``distinct`` finds them; it
+    can hash, where keeping the first text value of a key would have to sort.
+    ``columns`` must include both key columns.
+    """
+    return readings.select(*columns or "*").distinct()
 
 
-def _window_aggs() -> list[Column]:
-    out = []
-    for m in WINDOW_METRICS:
-        v = valid_double(F.col(m))
-        out += [F.avg(v).alias(f"{m}_mean"), F.min(v).alias(f"{m}_min"), F.max(v).alias(f"{m}_max")]
-    out.append(F.max(valid_double(F.col("shock_g"))).alias("shock_g_max"))
-    return out
+WINDOW_METRICS = ["temperature_c", "humidity_pct"]
 
 
 WINDOW_OUTPUT = ["device_id", "timestamp"] + [f"{m}_{s}" for m in WINDOW_METRICS for s in ("mean", "min", "max")] + ["shock_g_max"]
+SECONDS_PER_DAY = 86_400
+GAP_CHUNK = 10_000
 
 
-def window_start(ts: Column, width_seconds: int) -> Column:
-    """Start of the tumbling window holding ``ts``, windows aligned to midnight UTC.
+def _floor(value: Column, step: int) -> Column:
+    return value - F.pmod(value, F.lit(step))
 
-    For widths dividing a day this equals epoch alignment; otherwise the
-    windows restart at each UTC midnight.
-    """
-    width = width_seconds * 1_000_000
-    micros = F.unix_micros(ts)
-    day_start = F.floor(micros / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
-    within = micros - day_start
-    return F.timestamp_micros(day_start + F.floor(within / F.lit(width)) * F.lit(width))
 
+def _slots(readings: DataFrame, slot: int) -> DataFrame:
+    """Mergeable statistics per device and slot of ``slot`` microseconds since the epoch."""
+    aggs = []
+    for m in WINDOW_METRICS:
+        v = valid_double(F.col(m))
+        aggs += [F.sum(v).alias(f"{m}_sum"), F.count(v).alias(f"{m}_n"), F.min(v).alias(f"{m}_min"), F.max(v).alias(f"{m}_max")]
+    valid = readings.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    start = _floor(F.unix_micros("timestamp"), slot).alias("start")
+    return valid.groupBy("device_id", start).agg(*aggs, F.max(valid_double(F.col("shock_g"))).alias("shock_g_max"))
 
-GAP_CHUNK = 10_000
+
+def _merge_slots(slots: DataFrame, width: int) -> DataFrame:
+    """Slots merged into windows that follow one another from midnight on the day of each device's first slot."""
+    day = _floor(F.min("start").over(Window.partitionBy("device_id")), MICROS_PER_DAY)
+    merge = {"sum": F.sum, "n": F.sum, "min": F.min, "max": F.max}
+    placed = slots.withColumn("start", F.col("start") - F.pmod(F.col("start") - day, F.lit(width)))
+    return placed.groupBy("device_id", "start").agg(*[merge[c.rsplit("_", 1)[1]](c).alias(c) for c in slots.columns[2:]])
 
 
 def telemetry_window_agg(readings: DataFrame, width_seconds: int = 300, fill_gaps: bool = True) -> DataFrame:
     """Per device and tumbling window: mean/min/max temperature and humidity, peak shock.
 
-    Values that are null or NaN are skipped.  With ``fill_gaps`` every window
-    between a device's first and last reading is emitted, empty ones with
-    null metrics; those are generated from consecutive observed windows.
+    The width is any number of whole seconds.  A device's windows follow one
+    another without restart from midnight UTC on the day of its first
+    reading; with a width that divides a day they are the same for all
+    devices.  Values that are null or NaN are skipped.  With ``fill_gaps``
+    every window between a device's first and last reading is emitted, empty
+    ones with null metrics.
+
+    The readings are read and reduced once, to slots that fit both the width
+    and a day.  All later steps work on those, so a device that sends many
+    readings a second weighs no more than others.
     """
-    valid = readings.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-    agg = valid.groupBy("device_id", window_start(F.col("timestamp"), width_seconds).alias("timestamp")).agg(*_window_aggs())
+    if width_seconds < 1:
+        raise ValueError("a window is at least one second wide")
+    width, slot = width_seconds * 1_000_000, math.gcd(width_seconds, SECONDS_PER_DAY) * 1_000_000
+    windows = _slots(readings, slot)
+    if slot != width:
+        windows = _merge_slots(windows, width)
+    metrics = [F.try_divide(f"{c[:-5]}_sum", f"{c[:-5]}_n").alias(c) if c.endswith("_mean") else F.col(c) for c in WINDOW_OUTPUT[2:]]
     if not fill_gaps:
-        return agg.select(*WINDOW_OUTPUT)
-    if 86_400 % width_seconds:
-        raise ValueError("gap filling needs a window width that divides a day")
-    width = width_seconds * 1_000_000
-    nxt = F.lead("timestamp").over(Window.partitionBy("device_id").orderBy("timestamp"))
-    gaps = (
-        agg.select("device_id", F.unix_micros("timestamp").alias("s"), F.unix_micros(nxt).alias("e"))
-        .where(F.col("e") - F.col("s") > F.lit(width))
-        .withColumn("n", ((F.col("e") - F.col("s")) / F.lit(width)).cast("long") - 1)
-    )
-    # Long gaps are cut into chunks of GAP_CHUNK windows and spread over
-    # tasks before the empty windows are generated.
-    last_chunk = F.floor((F.col("n") - 1) / F.lit(GAP_CHUNK)).cast("long")
-    chunks = gaps.select("device_id", "s", "n", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("c"))
-    chunks = chunks.repartition("device_id", "c")
-    first = F.col("c") * GAP_CHUNK + 1
-    last = F.least(F.col("n"), (F.col("c") + 1) * GAP_CHUNK)
-    offsets = chunks.select("device_id", "s", F.explode(F.sequence(first, last)).alias("k"))
-    empty = offsets.select("device_id", F.timestamp_micros(F.col("s") + F.col("k") * F.lit(width)).alias("timestamp"))
-    nulls = [F.lit(None).cast("double").alias(c) for c in WINDOW_OUTPUT[2:]]
-    return agg.select(*WINDOW_OUTPUT).unionByName(empty.select("device_id", "timestamp", *nulls))
+        return windows.select("device_id", F.timestamp_micros("start").alias("timestamp"), *metrics)
+    # Each window also emits the empty ones up to the next, in chunks, so that a long gap never becomes one array.
+    following = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))
+    count = F.coalesce(((following - F.col("start")) / F.lit(width)).cast("long"), F.lit(1))
+    rows = windows.select("device_id", "start", *metrics, count.alias("n"))
+    rows = rows.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(GAP_CHUNK).cast("long"))))
+    rows = rows.withColumn("k", F.explode(F.sequence("first", F.least(F.col("n"), F.col("first") + GAP_CHUNK) - 1)))
+    return rows.select("device_id", F.timestamp_micros(F.col("start") + F.col("k") * width).alias("timestamp"),
+                       *[F.when(F.col("k") == 0, F.col(c)).alias(c) for c in WINDOW_OUTPUT[2:]])
+
+
+def count_windows(readings: DataFrame, width_seconds: int = 300) -> DataFrame:
+    """One row, ``windows``: how many rows ``telemetry_window_agg`` gives, from each device's first and last reading."""
+    spans = readings.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.unix_micros(F.min("timestamp")).alias("first"), F.unix_micros(F.max("timestamp")).alias("last"))
+    number = lambda at: F.floor((F.col(at) - _floor(F.col("first"), MICROS_PER_DAY)) / F.lit(width_seconds * 1_000_000))
+    return spans.agg(F.coalesce(F.sum(number("last") - number("first") + 1), F.lit(0)).alias("windows"))
 
 
 def _zscore_rows(values: DataFrame, mean: Column, std: Column, n: Column, threshold: float) -> DataFrame:
@@ -160,36 +174,41 @@ def zscore_anomalies_by_device(readings: DataFrame, metric: str = "temperature_c
     return _zscore_rows(joined, F.col("mu"), F.col("sd"), F.col("n"), threshold).withColumn("metric", F.lit(metric))
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Whole hours from the epoch to ``ts``."""
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
+
+
 def cold_chain_excursions(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: float = COLD_CHAIN_MAX) -> DataFrame:
     """Maximal runs of consecutive out-of-range readings per device.
 
     A breach reading belongs to the run anchored at the latest in-range
-    reading before it.  The anchor is found inside each (device, UTC day);
-    readings with no in-range reading earlier that day take the last
-    in-range time of an earlier day, carried forward over a per-day summary.
+    reading before it.  The anchor is found inside each (device, hour);
+    readings with no in-range reading earlier in that hour take the last
+    in-range time of an earlier one, carried forward over an hourly summary.
     """
-    # One exchange on (device, day) serves the dedupe, the in-day window, the
-    # per-day summary and the join back: all are clustered on those keys.
+    # One exchange on (device, hour) serves the dedupe, the in-hour window, the
+    # hourly summary and the join back: all are clustered on those keys.
     valid = readings.select("device_id", "timestamp", valid_double(F.col("temperature_c")).alias("t")).where(
         F.col("t").isNotNull()
-    ).withColumn("day", utc_date("timestamp"))
+    ).withColumn("hour", hour_number("timestamp"))
     v = (
-        valid.repartition("device_id", "day")
-        .groupBy("device_id", "day", "timestamp")
+        valid.repartition("device_id", "hour")
+        .groupBy("device_id", "hour", "timestamp")
         .agg(F.first("t").alias("t"))
         .withColumn("breach", (F.col("t") < lo) | (F.col("t") > hi))
     )
     ok_ts = F.when(~F.col("breach"), F.col("timestamp"))
-    in_day = Window.partitionBy("device_id", "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    anchored = v.withColumn("anchor", F.last(ok_ts, ignorenulls=True).over(in_day))
-    per_day = anchored.groupBy("device_id", "day").agg(F.max(ok_ts).alias("last_ok"))
-    carried = per_day.select(
-        "device_id", "day",
+    in_hour = Window.partitionBy("device_id", "hour").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    anchored = v.withColumn("anchor", F.last(ok_ts, ignorenulls=True).over(in_hour))
+    hourly = anchored.groupBy("device_id", "hour").agg(F.max(ok_ts).alias("last_ok"))
+    carried = hourly.select(
+        "device_id", "hour",
         F.last("last_ok", ignorenulls=True).over(
-            Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy("device_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
         ).alias("prior_ok"),
     )
-    breaches = anchored.where("breach").join(carried, ["device_id", "day"], "left")
+    breaches = anchored.where("breach").join(carried, ["device_id", "hour"], "left")
     # Runs that start before any in-range reading share the sentinel anchor.
     anchor = F.coalesce("anchor", "prior_ok", utc_instant("0001-01-01 00:00:00"))
     return breaches.groupBy("device_id", anchor.alias("anchor")).agg(
@@ -203,9 +222,8 @@ def cold_chain_excursions(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: f
 
 def shipment_cold_chain_exposure(readings: DataFrame, lo: float = COLD_CHAIN_MIN, hi: float = COLD_CHAIN_MAX) -> DataFrame:
     """Per shipment: readings, valid readings, breaches and their share, extremes and span."""
-    r = distinct_readings(readings).where(F.col("shipment_id").isNotNull()).withColumn(
-        "t", valid_double(F.col("temperature_c"))
-    )
+    known = readings.where(F.col("shipment_id").isNotNull())
+    r = distinct_readings(known, "device_id", "timestamp", "shipment_id", "temperature_c").withColumn("t", valid_double(F.col("temperature_c")))
     agg = r.groupBy("shipment_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("t").alias("valid_readings"),
@@ -222,6 +240,40 @@ def shipment_cold_chain_exposure(readings: DataFrame, lo: float = COLD_CHAIN_MIN
     )
 
 
+def cold_chain_compliance(shipments: DataFrame, readings: DataFrame) -> DataFrame:
+    """Judge shipments against their own range: readings, breaches, minutes outside, extremes and verdict.
+
+    ``shipments`` has one row per shipment_id with min_allowed and
+    max_allowed, both still allowed; all its columns stay.  A breach lasts
+    until the same device's next reading of the shipment, a device's last one
+    no time.  Without readings the verdict is null.
+
+    Readings are summed up per (shipment, device, hour) first.  What lies
+    between two hours is added from those sums, so a shipment with very many
+    readings is never worked through in one task.
+    """
+    limits = shipments.select("shipment_id", F.col("min_allowed").cast("double").alias("lo"), F.col("max_allowed").cast("double").alias("hi"))
+    valid = readings.select("shipment_id", "device_id", F.unix_micros("timestamp").alias("at"), valid_double("temperature_c").alias("t"))
+    known = valid.where(F.col("t").isNotNull()).join(limits, "shipment_id").distinct()
+    marked = known.select("shipment_id", "device_id", "at", "t", ((F.col("t") < F.col("lo")) | (F.col("t") > F.col("hi"))).alias("outside"),
+                          F.floor(F.col("at") / F.lit(MICROS_PER_HOUR)).alias("hour"))
+    hour = ["shipment_id", "device_id", "hour"]
+    until = F.lead("at").over(Window.partitionBy(*hour).orderBy("at")) - F.col("at")
+    hours = marked.withColumn("lasts", F.when(F.col("outside"), until)).groupBy(*hour).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("outside").alias("breaches"), F.sum("lasts").alias("lasts"),
+        F.min("t").alias("low"), F.max("t").alias("high"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.max_by("outside", "at").alias("ends_outside"))
+    next_hour = F.lead("first").over(Window.partitionBy("shipment_id", "device_id").orderBy("hour")) - F.col("last")
+    total = hours.withColumn("crosses", F.when(F.col("ends_outside"), next_hour)).groupBy("shipment_id").agg(
+        F.sum("readings").alias("readings"), F.sum("breaches").alias("breaches"),
+        (F.coalesce(F.sum("lasts"), F.lit(0)) + F.coalesce(F.sum("crosses"), F.lit(0))).alias("micros"),
+        F.min("low").alias("min_temperature"), F.max("high").alias("max_temperature"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return shipments.join(total, "shipment_id", "left").select(
+        *shipments.columns, zero("readings"), zero("breaches"), (F.coalesce("micros", F.lit(0)) / F.lit(60_000_000.0)).alias("minutes_outside"),
+        "min_temperature", "max_temperature", (F.col("breaches") == 0).alias("compliant"))
+
+
 def device_latest_status(readings: DataFrame) -> DataFrame:
     """Each device's reading count, last reading time and the state it reported then."""
     state = F.struct(
@@ -231,7 +283,8 @@ def device_latest_status(readings: DataFrame) -> DataFrame:
         valid_double(F.col("longitude")).alias("longitude"),
         valid_double(F.col("temperature_c")).alias("temperature_c"),
     )
-    agg = distinct_readings(readings).groupBy("device_id").agg(
+    columns = ["device_id", "timestamp", "shipment_id", "battery_pct", "latitude", "longitude", "temperature_c"]
+    agg = distinct_readings(readings, *columns).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.max("timestamp").alias("last_seen"),
         F.max_by(state, F.col("timestamp")).alias("s"),

@@ -13,7 +13,7 @@ def operations_report(orders: DataFrame, readings: DataFrame, window_seconds: in
     """Seven ``(metric, value)`` rows built as one plan; every count is an aggregate, not a collect."""
     kpis = kpi.kpi_summary(orders).unpivot([], kpi.KPI_COLUMNS, "metric", "value")
     counts = [
-        ("window_rows", telemetry.telemetry_window_agg(readings, window_seconds).agg(F.count(F.lit(1)))),
+        ("window_rows", telemetry.count_windows(readings, window_seconds)),
         ("breach_count", telemetry.cold_chain_breach_count(readings)),
         ("feature_rows", demand.demand_features(demand.daily_demand(orders)).agg(F.count(F.lit(1)))),
     ]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators import messages, shipments, telemetry
+from freightlens.operators.conform import latest_valid_orders
+from freightlens.operators.dimensions import latest_by
 from freightlens.operators.facts import fact_telemetry_build as build_telemetry_facts
 from freightlens.sources.tables import read_table
 
@@ -28,6 +31,25 @@ def telemetry_window_agg(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.telemetry_window_agg(_readings(spark, base), 300)
 
 
+def telemetry_rollup(spark: SparkSession, base: str, width_seconds: int = 3000) -> DataFrame:
+    """Device windows of any width in seconds, 50 minutes by default, with the empty windows between readings."""
+    return telemetry.telemetry_window_agg(_readings(spark, base), width_seconds)
+
+
+def cold_chain_compliance(spark: SparkSession, base: str) -> DataFrame:
+    """Every shipment of a cold-chain product judged against its category's temperature range (2 to 8 °C without one)."""
+    state, _ = shipments.shipment_state(read_table(spark, base, "shipment_extract"))
+    orders = latest_valid_orders(read_table(spark, base, "order_feed")).select("order_id", "product_id")
+    products = latest_by(read_table(spark, base, "product_catalog"), "product_id", "updated_at").where("is_cold_chain")
+    limit = lambda column, default: F.coalesce(column, F.lit(default)).cast("decimal(5,2)")
+    ranged = products.join(read_table(spark, base, "temperature_ranges"), "category", "left").select(
+        "product_id", "category", limit("min_temp_c", telemetry.COLD_CHAIN_MIN).alias("min_allowed"),
+        limit("max_temp_c", telemetry.COLD_CHAIN_MAX).alias("max_allowed"))
+    cold = state.select("shipment_id", "order_id").join(orders, "order_id").join(ranged, "product_id").select(
+        "shipment_id", "product_id", "category", "min_allowed", "max_allowed")
+    return telemetry.cold_chain_compliance(cold, _readings(spark, base))
+
+
 def zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Readings far from the fleet-wide temperature mean (|z| >= 2.5)."""
     return telemetry.zscore_anomalies(_readings(spark, base))

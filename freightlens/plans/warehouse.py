@@ -135,7 +135,6 @@ def weather_delay_impact(spark: SparkSession, base: str) -> DataFrame:
 def dq_key_resolution(spark: SparkSession, base: str) -> DataFrame:
     """Orphan-key gate over the order and shipment facts."""
     fo = _fact_orders(spark, base)
-    fs = _fact_shipments(spark, base)
     sup = read_table(spark, base, "supplier_versions")
     wh = dims.warehouse_dimension_history(read_table(spark, base, "warehouse_sites"))
     pr = dims.product_initial_load(read_table(spark, base, "product_catalog"))
@@ -145,7 +144,8 @@ def dq_key_resolution(spark: SparkSession, base: str) -> DataFrame:
         ("warehouse_sk", wh, "warehouse_sk", "fact_order.warehouse_sk"),
         ("product_sk", pr, "product_sk", "fact_order.product_sk"),
     ])
-    shipment_gates = quality.key_resolutions(fs, [
+    # The in-full flag, which needs all orders, is no key: the gate goes without it.
+    shipment_gates = quality.key_resolutions(facts.shipment_keys(_state(spark, base), ca, wh), [
         ("carrier_sk", ca, "carrier_sk", "fact_shipment.carrier_sk"),
         ("origin_warehouse_sk", wh, "warehouse_sk", "fact_shipment.origin_warehouse_sk"),
     ])
@@ -157,3 +157,8 @@ def carrier_sla_breaches(spark: SparkSession, base: str) -> DataFrame:
     state, _ = shipments.shipment_state(read_table(spark, base, "shipment_extract"))
     carriers = dims.carrier_dimension(read_table(spark, base, "carrier_list"))
     return shipments.carrier_sla_breaches(state, carriers, read_table(spark, base, "sla_tier_days"))
+
+
+def order_shipment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Missing counterparts and differing dates or warehouses between the order feed and the shipments."""
+    return shipments.order_shipment_reconciliation(latest_valid_orders(read_table(spark, base, "order_feed")), _state(spark, base))

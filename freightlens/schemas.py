@@ -53,6 +53,10 @@ CARRIER_LIST = "carrier_id STRING, name STRING, sla_tier STRING, updated_at TIME
 
 TRACKER_STATUS = "device_id STRING, reported_at TIMESTAMP, shipment_id STRING, battery_pct DOUBLE"
 SLA_TIER_DAYS = "sla_tier STRING, max_transit_days BIGINT"
+TEMPERATURE_RANGES = "category STRING, min_temp_c DECIMAL(5,2), max_temp_c DECIMAL(5,2)"
+ERP_DELIVERY_EXTRACT = (
+    "vbeln STRING, vgbel STRING, lfimg DECIMAL(15,3), wbsta STRING, wadat_ist DATE, podat DATE, changed_at TIMESTAMP"
+)
 
 SOURCES: dict[str, str] = {
     "order_feed": ORDER_FEED,
@@ -68,6 +72,8 @@ SOURCES: dict[str, str] = {
     "carrier_list": CARRIER_LIST,
     "tracker_status": TRACKER_STATUS,
     "sla_tier_days": SLA_TIER_DAYS,
+    "temperature_ranges": TEMPERATURE_RANGES,
+    "erp_delivery_extract": ERP_DELIVERY_EXTRACT,
 }
 
 # Typed records produced by the decoders.

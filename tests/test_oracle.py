@@ -3,7 +3,7 @@
 import pytest
 
 from freightlens import sql as oracle_sql
-from freightlens.plans import demand, fulfilment, loads, publish, report, streams, telemetry, warehouse
+from freightlens.plans import deliveries, demand, fulfilment, loads, publish, report, streams, telemetry, warehouse
 from oracle import compare, duck_connection
 
 JOBS = {}
@@ -14,6 +14,7 @@ JOBS.update({
     "operations_report": report.operations_report_job,
     "erp_order_load": loads.erp_order_load_job,
     "dq_row_count_ratio": loads.dq_row_count_ratio,
+    "erp_delivery_load": deliveries.erp_delivery_load_job,
     "shipment_load": loads.shipment_load_job,
     "telemetry_load": loads.telemetry_load_job,
     "weather_load": loads.weather_load_job,

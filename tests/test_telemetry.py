@@ -3,6 +3,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightlens.operators import telemetry
 
@@ -105,3 +106,23 @@ def test_daily_active_devices_exact_for_small_days(spark):
     rows = [(f"D{i}", at(i), 5.0) for i in range(19)] + [("D0", at(100), 5.0)]
     out = telemetry.daily_active_devices(readings(spark, rows)).collect()
     assert [(r.day, r.active_devices) for r in out] == [(dt.date(2026, 5, 4), 19)]
+
+
+@pytest.mark.parametrize("width", [1, 7, 420, 3000, 86_400, 100_000])
+def test_windows_of_any_width_match_a_plain_loop(spark, width):
+    """Made-up readings of two devices, one of which starts at night and pauses for more than a day."""
+    start = dt.datetime(2026, 3, 1, 23, 59, 30, tzinfo=dt.timezone.utc)
+    seconds = {"A": [0, 5, 29, 30, 600], "B": [40, 41, 90_000, 90_007]} if width > 7 else {"A": [0, 5, 29, 30], "B": [40, 41, 95]}
+    rows = [(d, start + dt.timedelta(seconds=s), float(i)) for d, at in seconds.items() for i, s in enumerate(at)]
+    want = {}
+    for device in seconds:
+        own = [(at, t) for d, at, t in rows if d == device]
+        midnight = min(at for at, _ in own).replace(hour=0, minute=0, second=0)
+        placed = [(int((at - midnight).total_seconds()) // width, t) for at, t in own]
+        for n in range(min(placed)[0], max(placed)[0] + 1):
+            values = [t for k, t in placed if k == n]
+            want[device, int(midnight.timestamp()) + n * width] = sum(values) / len(values) if values else None
+    table = readings(spark, rows)
+    found = telemetry.telemetry_window_agg(table, width).select("device_id", F.unix_seconds("timestamp"), "temperature_c_mean").collect()
+    assert len(found) == len(want) == telemetry.count_windows(table, width).first()[0]
+    assert {(d, at): mean for d, at, mean in found} == want
