@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{row.metric}\t{row.value}")
     else:
         extract = read_table(spark, args.extracts, args.source)
-        dimensions = loads.order_dimensions(spark, args.extracts) if args.source == "erp_order_extract" else None
+        dimensions = loads.load_dimensions(spark, args.extracts)[args.source]
         done = loads.configured_incremental_load(spark, args.source, extract, args.warehouse, dimensions)
         print(f"{args.source}\trows in fact {done['fact'].count()}\tcursor {done['cursor']}")
 

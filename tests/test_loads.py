@@ -94,7 +94,7 @@ def test_fact_append_counts_and_empty_batch(spark, data_dir, scratch):
 
 def test_erp_load_records_gates(spark, data_dir, scratch):
     base = str(data_dir / "sf0.001")
-    loads.erp_order_load(spark, read_table(spark, base, "erp_order_extract"), scratch, dimensions=loads.order_dimensions(spark, base))
+    loads.erp_order_load(spark, read_table(spark, base, "erp_order_extract"), scratch, dimensions=loads.load_dimensions(spark, base)["erp_order_extract"])
     gates = spark.read.parquet(f"{scratch}/quality/erp_order_load")
     assert {r["check"] for r in gates.collect()} == {"row_count_ratio", "null_rate", "key_resolution"}
 
@@ -147,11 +147,12 @@ def test_upsert_keeps_keys_in_their_home_partition(spark, scratch):
 
 def test_every_configured_load_records_gates(spark, data_dir, scratch):
     base = str(data_dir / "sf0.001")
+    dimensions = loads.load_dimensions(spark, base)
     for source in loads.SOURCES:
-        loads.configured_incremental_load(spark, source, read_table(spark, base, source), scratch)
+        loads.configured_incremental_load(spark, source, read_table(spark, base, source), scratch, dimensions[source])
         load = loads.SOURCES[source].__name__
         gates = spark.read.parquet(f"{scratch}/quality/{load}")
-        assert {"row_count_ratio", "null_rate"} <= {r["check"] for r in gates.collect()}, source
+        assert {"row_count_ratio", "null_rate", "key_resolution"} <= {r["check"] for r in gates.collect()}, source
 
 
 def test_second_run_resumes_from_its_cursor(spark, data_dir, scratch):
@@ -226,3 +227,16 @@ def test_large_csv_is_read_in_several_partitions(spark, scratch):
         assert read_csv(spark, f"{scratch}/csv", "id LONG").rdd.getNumPartitions() > 3
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_scheduled_runs_reach_one_load_of_everything(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    log = {(r.source, r.run): r for r in loads.scheduled_warehouse_loads(spark, base).collect()}
+    assert len(log) == 12
+    whole = {"sap_orders": loads.erp_order_load_job, "wms_shipments": loads.shipment_load_job,
+             "iot_telemetry": loads.telemetry_load_job, "weather_snapshots": loads.weather_load_job}
+    for source, load in whole.items():
+        first, second, third = (log[source, n] for n in (1, 2, 3))
+        assert first.rows_added == first.fact_rows > 0 and second.rows_added > 0 and third.rows_added == 0
+        assert second.fact_rows == third.fact_rows == load(spark, base).count()
+        assert first.cursor < second.cursor == third.cursor and third.rows_read < second.rows_read
