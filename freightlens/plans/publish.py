@@ -225,23 +225,23 @@ def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
     dim_warehouse = dims.warehouse_dimension_history(sites)
     dim_product = dims.product_initial_load(read_table(spark, base, "product_catalog"))
     dim_carrier = dims.carrier_dimension(read_table(spark, base, "carrier_list"))
-    latest_orders = conform.latest_valid_orders(orders)
-    state, _ = shipments.shipment_state(read_table(spark, base, "shipment_extract"))
-    tables = {
-        "dim_supplier": dim_supplier,
-        "dim_warehouse": dim_warehouse,
-        "dim_product": dim_product,
-        "dim_carrier": dim_carrier,
-        "dim_time": dim_time(orders),
-        "fact_order": facts.fact_order_build(latest_orders, dim_supplier, dim_warehouse, dim_product),
-        "fact_shipment": facts.fact_shipment_build(state, dim_carrier, dim_warehouse, latest_orders),
-        "fact_telemetry": facts.fact_telemetry_build(read_table(spark, base, "sensor_readings")),
-        "fact_weather": facts.fact_weather_build(weather.weather_json_flatten(read_table(spark, base, "weather_responses"))),
-    }
     rows = []
-    for name, df in tables.items():
-        written = store.append_table(conform_to_star(df, name), f"{root}/{name}", mode="overwrite")
-        rows.append((name, written))
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        rows.append((name, store.append_table(conform_to_star(df, name), f"{root}/{name}", mode="overwrite")))
+        return spark.read.parquet(f"{root}/{name}")
+
+    # The facts read the stored dimensions, so none is computed twice.
+    dim_supplier, dim_warehouse = write("dim_supplier", dim_supplier), write("dim_warehouse", dim_warehouse)
+    dim_product, dim_carrier = write("dim_product", dim_product), write("dim_carrier", dim_carrier)
+    write("dim_time", dim_time(orders))
+    with store.staging_folder(spark, root) as staging:
+        latest_orders = store.stage(spark, conform.latest_valid_orders(orders), staging)
+        state, _ = shipments.shipment_state(read_table(spark, base, "shipment_extract"))
+        write("fact_order", facts.fact_order_build(latest_orders, dim_supplier, dim_warehouse, dim_product))
+        write("fact_shipment", facts.fact_shipment_build(state, dim_carrier, dim_warehouse, latest_orders))
+    write("fact_telemetry", facts.fact_telemetry_build(read_table(spark, base, "sensor_readings")))
+    write("fact_weather", facts.fact_weather_build(weather.weather_json_flatten(read_table(spark, base, "weather_responses"))))
     return spark.createDataFrame(rows, "table STRING, rows BIGINT")
 
 

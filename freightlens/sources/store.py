@@ -27,17 +27,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds at least one data file, asked of the path's Hadoop file system.
 
     An empty partitioned write leaves a folder without data files, which
-    counts as no table.
+    counts as no table.  Names that start with _ or . are not data, as for
+    Spark itself, unless they name a partition.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
+    root = fs.getFileStatus(hpath).getPath().toString()
     files = fs.listFiles(hpath, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        parts = files.next().getPath().toString()[len(root):].strip("/").split("/")
+        if not any(part.startswith(("_", ".")) and "=" not in part for part in parts):
             return True
     return False
 
@@ -166,15 +168,27 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: Se
         candidates = latest
     merged = candidates.groupBy(key, BUCKET_COLUMN).agg(F.max_by(F.struct(*rest), order_col).alias("_r"))
     merged = merged.select(key, *[F.col("_r")[c].alias(c) for c in rest], BUCKET_COLUMN)
-    staged = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
+    _replace_partitions(stage(spark, merged, staging), path, BUCKET_COLUMN)
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write stored rows in place of the partitions that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+
+
+def merge_by_period(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], order: str, period: str, staging: str) -> None:
+    """Merge ``batch`` into a table partitioned by ``period``, a column that follows from the keys.
+
+    The row with the greatest ``order`` stays of each key, so merging a batch
+    again changes nothing.  Only the periods in the batch are read and written.
+    """
+    rows = batch = stage(spark, batch, staging)
+    if table_exists(spark, path):
+        rows = only_partitions(spark.read.parquet(path), period, batch).select(*batch.columns).unionByName(batch)
+    rest = [c for c in batch.columns if c not in (*keys, period)]
+    merged = rows.groupBy(*keys, period).agg(F.max_by(F.struct(*rest), order).alias("_r"))
+    merged = merged.select(*keys, *[F.col("_r")[c].alias(c) for c in rest], period)
+    _replace_partitions(stage(spark, merged, staging), path, period)
 
 
 def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:

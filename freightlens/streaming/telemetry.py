@@ -2,9 +2,9 @@
 
 All three share the batch decoder, so a reading means the same thing in a
 stream and in a scheduled load.  Progress is checkpointed: a restart resumes
-from the last committed offsets.  ``foreachBatch`` sinks write each
-micro-batch into its own ``batch_id`` folder with overwrite, so a batch
-replayed after a failure replaces itself instead of adding rows twice.
+from the last committed offsets.  Ingested readings go into a ``batch_id``
+folder per micro-batch with overwrite, and windows are merged by key, so a
+batch replayed after a failure replaces itself instead of adding rows twice.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.dates import utc_date
+from freightlens.functions.numeric import valid_double
 from freightlens.operators import messages
-from freightlens.operators.telemetry import cold_chain_alerts
+from freightlens.operators.telemetry import WINDOW_METRICS, cold_chain_alerts
 from freightlens.schemas import TELEMETRY_MESSAGES
-from freightlens.operators.telemetry import WINDOW_METRICS
-from freightlens.functions.numeric import valid_double
+from freightlens.sources import store
 
+WINDOW_TABLE = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, " + "".join(
+    f"{m}_{s} DOUBLE, " for m in WINDOW_METRICS for s in ("mean", "min", "max")) + "shock_g_max DOUBLE, batch_id LONG, window_date DATE"
 WATERMARK = "10 minutes"
 WINDOW = "5 minutes"
 
@@ -42,12 +45,6 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(stream_source_path(path))
 
 
-def _batch_writer(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 def start_telemetry_ingest(stream: DataFrame, sink: str, quarantine: str, checkpoint: str, available_now: bool = True):
     """Decode every message and deliver accepted readings to ``sink``, rejects to ``quarantine``."""
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -96,23 +93,29 @@ def window_aggregates(readings: DataFrame, watermark: str = WATERMARK, width: st
                           *[c for c in grouped.columns if c not in ("device_id", "w")])
 
 
+def merge_windows(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Put the windows that a micro-batch updated in place of their earlier rows."""
+    spark = batch.sparkSession
+    rows = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "window_date": utc_date("window_start")})
+    with store.staging_folder(spark, sink) as staging:
+        store.merge_by_period(spark, rows, sink, ["device_id", "window_start"], "batch_id", "window_date", staging)
+
+
 def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Keep the window aggregates current: each batch writes the windows it updated.
+    """Keep the table of window aggregates current, one row per window.
 
     Update mode emits a window whenever it changes, and the watermark lets
     the state of closed windows go, so state stays bounded however long the
-    stream runs.  Readers take the latest row per window (``read_windows``).
+    stream runs.  The table is partitioned by day; a batch rewrites the days
+    of its windows only, and reading it costs no more after many batches.
     """
     readings = messages.accepted_readings(messages.telemetry_json_decode(stream))
-    writer = window_aggregates(readings).writeStream.outputMode("update").foreachBatch(_batch_writer(sink)).option(
-        "checkpointLocation", checkpoint)
+    writer = window_aggregates(readings).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: merge_windows(batch, batch_id, sink)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """The current value of every window: its row from the latest batch that updated it."""
-    rows = spark.read.parquet(sink)
-    rest = [c for c in rows.columns if c not in ("device_id", "window_start", "batch_id")]
-    latest = rows.groupBy("device_id", "window_start").agg(F.max_by(F.struct(*rest), "batch_id").alias("_r"))
-    return latest.select("device_id", "window_start", *[F.col("_r")[c].alias(c) for c in rest])
+    """The current value of every window."""
+    return spark.read.schema(WINDOW_TABLE).parquet(sink).drop("batch_id", "window_date")

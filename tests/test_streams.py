@@ -80,3 +80,17 @@ def test_alert_stream_restart_repeats_no_batch(spark, data_dir, scratch):
         streams.start_cold_chain_alerts(streams.message_stream(spark, src), f"{scratch}/a", f"{scratch}/ck").awaitTermination()
         counts.append(spark.read.parquet(f"{scratch}/a").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_windows_stay_one_row_each_over_many_batches(spark, data_dir, scratch):
+    raw = read_table(spark, str(data_dir / "sf0.001"), "telemetry_messages")
+    raw.repartitionByRange(4, "received_at").sortWithinPartitions("received_at").write.parquet(f"{scratch}/in")
+    windows = streams.message_stream(spark, f"{scratch}/in", files_per_trigger=1)
+    streams.start_window_aggregates(windows, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    stored = spark.read.parquet(f"{scratch}/out")
+    assert stored.select("batch_id").distinct().count() > 1
+    assert stored.count() == stored.select("device_id", "window_start").distinct().count() == streams.read_windows(spark, f"{scratch}/out").count()
+    before = sorted(map(str, stored.collect()))
+    again = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).drop("window_date")
+    streams.merge_windows(again.drop("batch_id"), again.first().batch_id, f"{scratch}/out")
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == before
