@@ -168,12 +168,16 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: Se
         candidates = latest
     merged = candidates.groupBy(key, BUCKET_COLUMN).agg(F.max_by(F.struct(*rest), order_col).alias("_r"))
     merged = merged.select(key, *[F.col("_r")[c].alias(c) for c in rest], BUCKET_COLUMN)
-    _replace_partitions(stage(spark, merged, staging), path, BUCKET_COLUMN)
+    _replace_partitions(stage(spark, merged, staging), path, BUCKET_COLUMN, key)
 
 
-def _replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Write stored rows in place of the partitions that they belong to."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+def _replace_partitions(rows: DataFrame, path: str, partition_by: str, *keys: str) -> None:
+    """Write stored rows in place of the partitions that they belong to.
+
+    By ranges of partition and key, so that each task writes few folders and
+    a heavy partition still spreads over several tasks.
+    """
+    rows.repartitionByRange(partition_by, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
 
 def merge_by_period(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], order: str, period: str, staging: str) -> None:
@@ -183,12 +187,16 @@ def merge_by_period(spark: SparkSession, batch: DataFrame, path: str, keys: Sequ
     again changes nothing.  Only the periods in the batch are read and written.
     """
     rows = batch = stage(spark, batch, staging)
-    if table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if exists and batch.isEmpty():
+        return
+    if exists:
         rows = only_partitions(spark.read.parquet(path), period, batch).select(*batch.columns).unionByName(batch)
     rest = [c for c in batch.columns if c not in (*keys, period)]
     merged = rows.groupBy(*keys, period).agg(F.max_by(F.struct(*rest), order).alias("_r"))
     merged = merged.select(*keys, *[F.col("_r")[c].alias(c) for c in rest], period)
-    _replace_partitions(stage(spark, merged, staging), path, period)
+    # Rows that come from the table itself are stored elsewhere before their folders are replaced.
+    _replace_partitions(stage(spark, merged, staging) if exists else merged, path, period, *keys)
 
 
 def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
