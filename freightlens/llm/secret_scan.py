@@ -2,9 +2,10 @@
 
 Strong kinds are reported wherever they match.  Login names, random-looking
 keys and service addresses are common in harmless text; they are parts of a
-credential only together.  An interval join inside each text links the parts
-whose spans lie within ``REACH`` characters, and a weak part is reported only
-if the parts that complete it are there.
+credential only together.  A join inside each text links the parts that share
+a block of it, however long, and those within ``REACH`` characters of each
+other across blocks; a weak part is reported only if the parts that complete
+it are there.  A block is a paragraph or a section of settings.
 
 Everything is a projection of the text: nothing is shuffled.
 """
@@ -23,6 +24,24 @@ REACH = 200
 SUM_BLOCK = 256
 MASK = "[SECRET]"
 
+#: The line end in front of a new block: a section's header, or after a blank line text that neither is indented nor sets or comments something.
+BLOCK_END = (r"""\n(?=\[[^\]\n]{1,100}\][\x20\t\r]*+(?:\n|\z))|"""
+             r"""\n(?![\s#;]|//|(?:[\w.$"'-]++\x20){0,2}[\w.$"'-]++\x20*+[:=]|\z)(?<=\n[\x20\t\r]{0,20}\n)""")
+#: Stands for such a line end while blocks are counted; white space that no pattern below matches.
+BLOCK_MARK = "\x0B"
+
+#: A run of at least 20 characters of any base64 alphabet or of dotted tokens, padding included, that looks random: it has digits and
+#: changes between small letters, capitals and digits three times or more.
+#: Left out are other kinds' matches (AKIA and hex), host and file names, the rest of a URL behind its scheme or port, and a login's own name.
+RANDOM_KEY = (
+    r"(?<![A-Za-z0-9+/_.~-])(?=[A-Za-z0-9+/_.~-]{20})(?=[A-Za-z+/_.~-]*+[0-9])"
+    r"(?=[+/_.~-]*+(?:[a-z][a-z+/_.~-]*+|[A-Z][A-Z+/_.~-]*+|[0-9][0-9+/_.~-]*+){4})"
+    r"(?!(?:AKIA[A-Z0-9]{16,}+|[0-9a-f]{24,}+)(?![A-Za-z0-9+/_~-]))"
+    r"(?!(?:[A-Za-z0-9_-]++\.){1,8}+[a-z]{2,10}(?![A-Za-z0-9+_~-]))"
+    r"(?!(?<=[A-Za-z]:)//)(?!(?<=//[A-Za-z0-9.-]{1,253}:)[0-9]{1,5}/)"
+    r"""(?<!(?i:user_?name|login|client_id|access_key_id)["']?\x20{0,8}[:=]\x20{0,8}["']?)"""
+    r"[A-Za-z0-9+/_.~-]{19,}[A-Za-z0-9+/_~-]={0,2}")
+
 #: kind, pattern, group and its least length: what counts as a match of each kind, in reporting order.
 STRONG = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -31,11 +50,10 @@ STRONG = (
 )
 WEAK = (
     ("login", r"""(?i)\b(?:user_?name|login|client_id|access_key_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}""", 0, 6),
-    ("key", r"(?<![A-Za-z0-9+/=])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])(?=[A-Za-z+/]{0,39}[0-9])"
-            r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    ("key", RANDOM_KEY, 0, 20),
     ("endpoint", r"""(?i)\b(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\x20\x09-\x0D"'<>]+""", 0, 8),
 )
-#: The parts that complete a weak one: one kind of each group must be near it.
+#: The parts that complete a weak one: one kind of each group must be linked to it.
 COMPLETED_BY = {
     "login": [("assign", "hex", "key")],
     "key": [("access", "login")],
@@ -60,10 +78,12 @@ def spans_between(kind: str, rank: int, matches: Column, parts: Column, gaps: Co
     """The spans of ``matches``, which lie between the stretches ``gaps``, without those whose part is too short."""
     match_sizes = F.transform(matches, lambda m: F.length(m))
     before = sums_before(F.zip_with(F.slice(gaps, 1, F.size(matches)), match_sizes, lambda gap, size: F.length(gap) + size))
-    spans = F.transform(F.arrays_zip(before.alias("before"), gaps_sizes(gaps, matches).alias("gap"), match_sizes.alias("size"), parts.alias("part")),
+    marks = F.transform(F.slice(gaps, 1, F.size(matches)), lambda gap: F.length(gap) - F.length(F.replace(gap, F.lit(BLOCK_MARK), F.lit(""))))
+    spans = F.transform(F.arrays_zip(before.alias("before"), gaps_sizes(gaps, matches).alias("gap"), match_sizes.alias("size"), parts.alias("part"),
+                                     sums_before(marks).alias("blocks"), marks.alias("marks")),
                         lambda m: F.struct((m["before"] + m["gap"]).alias("start"), F.lit(rank).alias("rank"),
                                            (m["before"] + m["gap"] + m["size"]).alias("end"), F.lit(kind).alias("kind"),
-                                           (F.length(m["part"]) >= least).alias("long_enough")))
+                                           (F.length(m["part"]) >= least).alias("long_enough"), (m["blocks"] + m["marks"]).alias("block")))
     return F.filter(spans, lambda s: s["long_enough"])
 
 
@@ -72,14 +92,15 @@ def gaps_sizes(gaps: Column, matches: Column) -> Column:
     return F.transform(F.slice(gaps, 1, F.size(matches)), lambda gap: F.length(gap))
 
 
-def near(spans: Column, span: Column) -> Column:
-    """Whether one of ``spans`` lies within reach of ``span``."""
-    return F.exists(spans, lambda other: (other["start"] < span["end"] + REACH) & (other["end"] > span["start"] - REACH))
+def linked(spans: Column, span: Column) -> Column:
+    """Whether one of ``spans`` lies in the block of ``span`` or within reach of it."""
+    return F.exists(spans, lambda other: (other["block"] == span["block"]) | (
+        (other["start"] < span["end"] + REACH) & (other["end"] > span["start"] - REACH)))
 
 
 def completed_by(groups: list[tuple[str, ...]]):
-    """The condition on a weak span that a part of each group of kinds is near it."""
-    return lambda span: reduce(and_, [reduce(or_, [near(F.col(kind), span) for kind in group]) for group in groups])
+    """The condition on a weak span that a part of each group of kinds is linked to it."""
+    return lambda span: reduce(and_, [reduce(or_, [linked(F.col(kind), span) for kind in group]) for group in groups])
 
 
 def with_spans(docs: DataFrame, text_col: str) -> DataFrame:
@@ -87,17 +108,21 @@ def with_spans(docs: DataFrame, text_col: str) -> DataFrame:
     found = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kinds = [*STRONG, *WEAK]
     found = found.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"match_{k}") for k, p, _, _ in kinds])
+    # Blocks matter only where there is a weak part to link; the marks keep every position.
+    weak = reduce(or_, [F.size(f"match_{k}") > 0 for k, _, _, _ in WEAK])
+    marked = F.regexp_replace(F.replace("text", F.lit(BLOCK_MARK), F.lit("\n")), BLOCK_END, BLOCK_MARK)
+    found = found.withColumn("marked", F.when(weak, marked).otherwise(F.col("text")))
     none = F.array().cast("array<string>")
     matched = lambda kind, value: F.when(F.size(f"match_{kind}") > 0, value).otherwise(none)
-    found = found.select("*", *[matched(k, F.split("text", p, -1)).alias(f"gaps_{k}") for k, p, _, _ in kinds],
+    found = found.select("*", *[matched(k, F.split("marked", p, -1)).alias(f"gaps_{k}") for k, p, _, _ in kinds],
                          *[matched(k, F.regexp_extract_all("text", F.lit(p), F.lit(g)) if g else F.col(f"match_{k}")).alias(f"part_{k}")
                            for k, p, g, _ in kinds])
     found = found.select("row", "text", *[
         F.when(F.size(f"match_{k}") > 0, spans_between(k, i, F.col(f"match_{k}"), F.col(f"part_{k}"), F.col(f"gaps_{k}"), least))
         .otherwise(F.array()).alias(k) for i, (k, _, _, least) in enumerate(kinds)])
-    linked = [F.filter(kind, completed_by(groups)) for kind, groups in COMPLETED_BY.items()]
+    completed = [F.filter(kind, completed_by(groups)) for kind, groups in COMPLETED_BY.items()]
     strong = F.sort_array(F.concat(*[F.col(k) for k, _, _, _ in STRONG]))
-    spans = F.sort_array(F.concat(*[F.col(k) for k, _, _, _ in STRONG], *linked))
+    spans = F.sort_array(F.concat(*[F.col(k) for k, _, _, _ in STRONG], *completed))
     # Taken through a generator, so that no filter on the spans is pushed into their computation.
     return rows_where(found, F.lit(True), ["row", "text", strong.alias("strong"), spans.alias("spans")])
 
