@@ -187,6 +187,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The documents, all columns as they were, with one left of each group of near duplicates: the smallest id."""
-    dropped = near_duplicates(docs, shingle_words, distance, id_col, text_col).where("doc_id > component_id")
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped_id")), F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    """The documents, all columns as they were, with one left of each group of near duplicates: the smallest id.
+
+    A document is told by id and text, so different texts may share an id.
+    Of rows that agree in both one stays.  A null id never wins over another.
+    """
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
+    found = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle_words, distance, "key", "text")
+    columns = [F.col("doc_id.id").alias("_found_id"), F.col("doc_id.digest").alias("_found_digest")]
+    same = F.col(id_col).eqNullSafe(F.col("_found_id")) & (digest == F.col("_found_digest"))
+    left = docs.join(found.where("doc_id <> component_id").select(*columns), same, "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(*columns).checkpoint()
+    if repeated.isEmpty():
+        return left
+    # Only the texts of repeated rows are shuffled.
+    once = left.join(repeated, same, "left_semi").withColumn("_digest", digest).dropDuplicates([id_col, "_digest"]).drop("_digest")
+    return left.join(repeated, same, "left_anti").union(once)

@@ -89,6 +89,14 @@ def test_near_duplicates_of_odd_rows(odd_docs, spark):
     assert left.columns == odd_docs.columns and not {1, 2, 3, 5, 6, 9} & {r.doc_id for r in left.collect()}
 
 
+def test_near_copies_are_dropped_by_id_and_text(spark):
+    long = " ".join(f"w{i}" for i in range(4000))
+    rows = [(1, long), (5, long + " end"), (5, "another text under the same id"), (7, "a row that comes twice"), (7, "a row that comes twice"),
+            (1, long + " fin"), (None, long), (8, None), (8, "")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, (r.text or "")[:9]) for r in left) == [(1, long[:9]), (5, "another t"), (7, "a row tha"), (8, "")]
+
+
 def test_archives_round_trip(spark):
     long, odd = "p" * 1500, "WARC/1.1\r\n\r\n\r\n\r\nWARC/1.1\r\n" * 60  # what looks like record ends inside a payload
     rows = [(1, "http://a/", long), (2, None, long), (3, "http://b/\r\nX: y", odd), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", long), (7, "u", long), (None, "u", "é" * 800)]
