@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import byte_bpe, exact_dedup, packing, quality_rules, secret_scan, simhash, token_counts, url_filter, warc
+from freightlens.llm import (
+    byte_bpe, exact_dedup, mixing, packing, quality_rules, secret_scan, simhash, token_counts, url_filter, vector_clusters, vector_codes, warc,
+)
+from freightlens.llm.vectors import decimal_digest
 from freightlens.llm.vocabulary import tokenizer_path
 from freightlens.session import run_folder
+from freightlens.sources.store import stage
 from freightlens.sources.tables import table_path
 
 URL_RULES = {
@@ -21,6 +27,8 @@ TOKEN_LIMIT = 512
 WINDOW_TOKENS = 1024
 SHINGLE_WORDS = 3
 REVISIT_BYTES = 1000
+SOURCE_WEIGHTS = (3, 1, 2)
+MIXTURE_SHARE = Fraction(3, 2)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -90,3 +98,30 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Pack the tokens of all documents into training windows; one row per piece, its tokens as a checksum."""
     packed = packing.pack_documents(table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"), WINDOW_TOKENS)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a mixture of one and a half times the corpus takes from every document, and into which shards."""
+    docs = table(spark, base, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    mixed = mixing.mix_sources(stage(spark, docs, run_folder(spark, "document_sizes")), SOURCE_WEIGHTS, MIXTURE_SHARE)
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
+    return mixed.select("row.doc_id", "row.size", "source_size", "target", taken.alias("taken"), F.col("draws.shard").alias("shards"))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every embedding, its error, and the error summed over the embeddings with the same label."""
+    found, codebooks = vector_codes.compress_vectors(table(spark, base, "embeddings"))
+    codes = stage(spark, found.select("row.vec_id", "row.label", "code", "error"), run_folder(spark, "vector_codes"))
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(decimal_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding, with the squared distances summed over the cluster and over all, and a digest of the centroid."""
+    found, centroids = vector_clusters.cluster_vectors(table(spark, base, "embeddings"))
+    assigned = stage(spark, found.select("row.vec_id", "cluster", "distance"), run_folder(spark, "vector_clusters"))
+    inertia = dict(map(tuple, assigned.groupBy("cluster").agg(F.sum("distance")).collect()))
+    clusters = [(i, inertia.get(i, 0), sum(inertia.values()), decimal_digest(centroid)) for i, centroid in enumerate(centroids)]
+    return assigned.join(spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
