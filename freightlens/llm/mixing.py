@@ -61,14 +61,15 @@ def source_plan(docs: DataFrame, weights: Sequence[int], share: Fraction, laps:
     Sources are numbered in the order of their names, a null name last, and
     take the ``weights`` in turn.
     """
-    found = docs.groupBy("source").agg(F.sum("size")).limit(MOST_SOURCES + 1).collect()
+    found = docs.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MOST_SOURCES + 1).collect()
     if len(found) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources: give the small ones a common name")
     found.sort(key=lambda r: (r[0] is None, r[0]))
-    sizes = [size for _, size in found]
+    sizes = [size for _, size, _ in found]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, laps)
-    rows = [(i, name, size, float(target), *divmod(round(target), size or 1), min(max(1, size // block_words), MOST_BLOCKS))
-            for i, ((name, size), target) in enumerate(zip(found, targets))]
+    # A document counts as a word more than it has, so that a block of empty ones is no larger than others.
+    rows = [(i, name, size, float(target), *divmod(round(target), size or 1), min(1 + (size + docs_of) // block_words, MOST_BLOCKS))
+            for i, ((name, size, docs_of), target) in enumerate(zip(found, targets))]
     name_type = docs.schema["source"].dataType.simpleString()
     return docs.sparkSession.createDataFrame(
         rows, f"number int, source {name_type}, source_size long, target double, full_laps long, last_lap long, blocks long")
