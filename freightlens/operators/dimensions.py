@@ -286,3 +286,41 @@ def resolve_key(facts: DataFrame, segments: DataFrame, fact_key: str, dim_key: s
         & (F.col("_to").isNull() | (at < F.col("_to")))
     )
     return facts.join(s, cond, "left").drop("_k", "_from", "_to")
+
+
+def backdated_apply(changes: DataFrame, dimension: DataFrame, kind: VersionedDimension = SUPPLIERS) -> DataFrame:
+    """The dimension after changes that took effect in the past, each at its ``effective_from``.
+
+    A change splits the version in force at its start and lasts as long as
+    that one would have; where none was in force it stays open.  A change that
+    alters no tracked attribute is left out.  Every version then ends where
+    the next one starts.  Versions of no length are left out, so of changes
+    and versions with the same start the last one stays.  All changes enter
+    at once, in the order of their start, so it doesn't matter when and in
+    which order they arrive.
+    """
+    attributes = F.struct(*kind.tracked)
+    stored = dimension.select(*kind.columns[:-1], F.lit(False).alias("_new"))
+    new = changes.select(F.lit(None).cast("bigint").alias(kind.surrogate), *kind.attributes, "effective_from",
+                         F.lit(None).cast("timestamp_ntz").alias("effective_to"), F.lit(True).alias("_new"))
+    # Changes that start together are put in a fixed order by their content.
+    timeline = Window.partitionBy(kind.key).orderBy("effective_from", "_new", kind.surrogate, *[c for c in kind.attributes if c != kind.key])
+    within = F.last(F.when(~F.col("_new"), F.struct("effective_to")), ignorenulls=True).over(timeline)["effective_to"]
+    placed = stored.unionByName(new).withColumn("_end", F.when(~F.col("_new"), F.col("effective_to")).when(within > F.col("effective_from"), within))
+    before = F.lag(F.struct(attributes.alias("attributes"), F.col("_end").alias("end"))).over(timeline)
+    judged = placed.withColumn("_before", before)
+    in_force = F.col("_before").isNotNull() & F.coalesce(F.col("_before.end") > F.col("effective_from"), F.lit(True))
+    kept = judged.where(~(F.col("_new") & in_force & F.col("_before.attributes").eqNullSafe(attributes)))
+    ends = kept.withColumn("effective_to", F.least("_end", F.lead("effective_from").over(timeline)))
+    lasting = ends.where(F.col("effective_to").isNull() | (F.col("effective_to") > F.col("effective_from")))
+    key = F.coalesce(kind.surrogate, surrogate_key(kind.key, ntz_micros("effective_from"))).alias(kind.surrogate)
+    return lasting.select(key, *kind.attributes, "effective_from", "effective_to", F.col("effective_to").isNull().alias("is_current"))
+
+
+def assert_one_in_force(dimension: DataFrame, key: str) -> None:
+    """Raise when two versions of a key are in force at once."""
+    following = F.lead("effective_from").over(Window.partitionBy(key).orderBy("effective_from"))
+    overlaps = dimension.select(key, "effective_to", following.alias("following")).where(
+        F.col("following").isNotNull() & F.coalesce(F.col("effective_to") > F.col("following"), F.lit(True)))
+    if not overlaps.isEmpty():
+        raise ValueError(f"a {key} has two versions in force at once")

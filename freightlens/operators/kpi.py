@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.dates import MICROS_PER_DAY
 from freightlens.functions.numeric import pct
 
 KPI_COLUMNS = ["otif_pct", "fill_rate_pct", "avg_lead_time_days", "backorder_rate_pct"]
@@ -112,3 +113,26 @@ def top_products_by_demand(orders: DataFrame, k: int = 10) -> DataFrame:
     top = totals.orderBy(F.col("total_quantity").desc(), F.col("product_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("total_quantity").desc(), F.col("product_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "product_id", "total_quantity")
+
+
+def otif_by_delivery_day(states: DataFrame) -> DataFrame:
+    """On-time-in-full per delivery day as published a day later and as the latest states have it.
+
+    ``states`` are all valid order states.  A day's published figures take
+    each order's latest state extracted before midnight (UTC) after the next
+    day, so an order counts by the state that the next one had not replaced
+    by then.
+    """
+    state = ["order_id", "extracted_at", "quantity_ordered", "quantity_shipped", "requested_delivery", "actual_delivery"]
+    day = F.unix_date("actual_delivery").cast("long")
+    published_at = F.timestamp_micros((day + 2) * F.lit(MICROS_PER_DAY))
+    following = F.lead("extracted_at").over(Window.partitionBy("order_id").orderBy("extracted_at"))
+    seen = states.select(*state).distinct().withColumn("following", following).where("actual_delivery IS NOT NULL")
+    good = F.coalesce((F.col("actual_delivery") <= F.col("requested_delivery")) & (F.col("quantity_shipped") >= F.col("quantity_ordered")), F.lit(False))
+    latest = F.col("following").isNull()
+    published = (F.col("extracted_at") < published_at) & (latest | (F.col("following") >= published_at))
+    share = lambda which: pct(F.count_if(which & good), F.count_if(which))
+    days = seen.groupBy(F.col("actual_delivery").alias("delivery_date")).agg(
+        F.count_if(published).alias("published_deliveries"), share(published).alias("published_otif_pct"),
+        F.count_if(latest).alias("deliveries"), share(latest).alias("otif_pct"))
+    return days.where("published_deliveries > 0 OR deliveries > 0")

@@ -299,3 +299,42 @@ def demand_feature_build(spark: SparkSession, base: str) -> DataFrame:
         "overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "feature_month").parquet(path)
     return spark.read.parquet(path).select(*demand.FEATURE_COLUMNS)
+
+
+def refresh_otif(spark: SparkSession, states: DataFrame, root: str) -> DataFrame:
+    """Publish each new delivery day's on-time-in-full figures once, restate those of all days, and return both.
+
+    What was published first is never replaced, also when ``states`` later
+    holds rows that arrived late.  The restated figures are those of the last run.
+    """
+    with store.staging_folder(spark, root) as staging:
+        days = store.stage(spark, kpi.otif_by_delivery_day(states), staging)
+        store.append_new(spark, days.select("delivery_date", "published_deliveries", "published_otif_pct"), f"{root}/otif_published", "delivery_date")
+        store.publish_snapshot(spark, days.select("delivery_date", "deliveries", "otif_pct"), f"{root}/otif_restated")
+    published, restated = spark.read.parquet(f"{root}/otif_published"), store.current_snapshot(spark, f"{root}/otif_restated")
+    both = published.join(restated, "delivery_date", "full")
+    zero = lambda name, value: F.coalesce(name, F.lit(value)).alias(name)
+    return both.select("delivery_date", zero("published_deliveries", 0), zero("published_otif_pct", 0.0), zero("deliveries", 0), zero("otif_pct", 0.0))
+
+
+def otif_daily_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """On-time-in-full per delivery day: as published a day later, and as the latest extracts have it."""
+    valid = conform.order_validate(read_table(spark, base, "order_feed")).where("is_valid")
+    return refresh_otif(spark, valid, run_folder(spark, "otif_daily_refresh"))
+
+
+def enter_backdated_changes(spark: SparkSession, changes: DataFrame, root: str, kind: dims.VersionedDimension = dims.SUPPLIERS,
+                            seed: DataFrame | None = None) -> DataFrame:
+    """Enter changes, each from its own ``effective_from`` on, into the published dimension and publish the next snapshot.
+
+    ``seed`` is the dimension before the first publication.  Readers are
+    pointed to the new snapshot once no key has two versions in force at once.
+    """
+    current = store.current_snapshot(spark, root)
+
+    def check(written: DataFrame) -> None:
+        dims.assert_unique(written, [kind.surrogate], f"{kind.key} dimension")
+        dims.assert_one_in_force(written, kind.key)
+
+    corrected = dims.backdated_apply(changes, seed if current is None else current, kind)
+    return spark.read.parquet(store.publish_snapshot(spark, corrected, root, check))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import messages, shipments, telemetry
+from freightlens.operators import messages, shipments, telemetry, tracks
 from freightlens.operators.conform import latest_valid_orders
 from freightlens.operators.dimensions import latest_by
 from freightlens.operators.facts import fact_telemetry_build as build_telemetry_facts
@@ -106,3 +106,13 @@ def battery_low_alerts(spark: SparkSession, base: str, threshold: float = 20.0)
     return telemetry.battery_low_alerts(
         read_table(spark, base, "sensor_readings").withColumnRenamed("timestamp", "reading_time"),
         read_table(spark, base, "tracker_status").withColumnRenamed("reported_at", "reading_time"), state, threshold)
+
+
+def warehouse_arrivals(spark: SparkSession, base: str, radius_km: float = 50.0) -> DataFrame:
+    """When tracked trucks reached and left the surroundings of each warehouse."""
+    return tracks.warehouse_arrivals(_readings(spark, base), read_table(spark, base, "warehouse_sites"), radius_km)
+
+
+def route_stops(spark: SparkSession, base: str, max_kmh: float = 1.0, min_minutes: float = 30) -> DataFrame:
+    """Where and for how long each tracked truck stood still."""
+    return tracks.route_stops(_readings(spark, base), max_kmh, min_minutes)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators import dimensions as dims
 from freightlens.operators import facts, quality, shipments, weather
+from freightlens.operators.asof import with_latest
 from freightlens.operators.conform import latest_valid_orders
 from freightlens.operators.demand import latest_postal_codes
+from freightlens.operators.duplicates import supplier_duplicates as find_supplier_duplicates
 from freightlens.sources.tables import read_table
 
 EFFECTIVE_AT = dims.DEFAULT_EFFECTIVE_AT
@@ -162,3 +165,18 @@ def carrier_sla_breaches(spark: SparkSession, base: str) -> DataFrame:
 def order_shipment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Missing counterparts and differing dates or warehouses between the order feed and the shipments."""
     return shipments.order_shipment_reconciliation(latest_valid_orders(read_table(spark, base, "order_feed")), _state(spark, base))
+
+
+def shipment_departure_weather(spark: SparkSession, base: str, max_age_hours: int = 24) -> DataFrame:
+    """Every shipment with the latest weather at its origin before it left, if that is recent enough."""
+    postal_codes = latest_postal_codes(read_table(spark, base, "warehouse_sites")).withColumnRenamed("warehouse_id", "origin_warehouse")
+    left = _state(spark, base).select("shipment_id", "origin_warehouse", "shipped_at").join(postal_codes, "origin_warehouse", "left")
+    snapshots = weather.weather_json_flatten(read_table(spark, base, "weather_responses")).withColumnRenamed("location_id", "warehouse_postal_code")
+    found = with_latest(left, "shipped_at", snapshots, "timestamp", "warehouse_postal_code", max_age_hours * 3600)
+    return found.select("shipment_id", "origin_warehouse", "shipped_at", F.col("state.timestamp").alias("weather_at"),
+                        "state.condition", "state.temp_c", "state.precip_mm", "state.wind_kmh")
+
+
+def supplier_duplicates(spark: SparkSession, base: str, max_edits: int = 1) -> DataFrame:
+    """Suppliers registered under several ids with nearly the same name, in groups to be merged."""
+    return find_supplier_duplicates(read_table(spark, base, "supplier_master"), max_edits)

@@ -18,6 +18,8 @@ JOBS.update({
     "shipment_load": loads.shipment_load_job,
     "telemetry_load": loads.telemetry_load_job,
     "weather_load": loads.weather_load_job,
+    "issued_stock_allocation": deliveries.issued_stock_allocation,
+    "otif_daily_refresh": publish.otif_daily_refresh,
     "fact_append": publish.fact_append,
     "fact_order_merge": publish.fact_order_merge,
     "clustered_fact_write": publish.clustered_fact_write,
