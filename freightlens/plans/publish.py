@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,10 +109,6 @@ ZONE_DATES = {
 CURATED_DATES = {**ZONE_DATES, "weather_responses": "timestamp"}
 
 
-# Marks the row that stands for a date without accepted rows.
-NO_ROWS = "_no_rows"
-
-
 def _curated(name: str, df: DataFrame) -> DataFrame:
     if name == "order_feed":
         return conform.order_validate(df).where("is_valid").drop("is_valid", "errors")
@@ -130,18 +128,18 @@ def land_zones(spark: SparkSession, name: str, extract: DataFrame, root: str) ->
     extract, so reloading a day rewrites that day and nothing else.  Range
     partitioning on (load date, time) gives each date few files while a
     heavy date still spreads over several tasks.  A reloaded date without
-    any accepted row gets a single empty row in the curated zone, which takes
-    the place of its earlier rows and which ``read_zone`` leaves out.
+    any accepted row, of which there are few, is written on its own: dynamic
+    overwrite would leave its earlier rows in the curated zone.
     """
     raw = extract.withColumn("load_date", utc_date(ZONE_DATES[name]))
     with store.staging_folder(spark, root) as staging:
         # Staged, since range partitioning reads its input twice.
         accepted = store.stage(spark, _curated(name, extract).withColumn("load_date", utc_date(CURATED_DATES[name])), staging)
-        rejected_days = raw.select("load_date").distinct().join(accepted.select("load_date").distinct(), "load_date", "left_anti")
-        curated = accepted.withColumn(NO_ROWS, F.lit(False)).unionByName(
-            rejected_days.withColumn(NO_ROWS, F.lit(True)), allowMissingColumns=True)
+        days = raw.select("load_date").where("load_date IS NOT NULL").distinct().join(accepted.select("load_date").distinct(), "load_date", "left_anti")
         _replace_days(raw, ZONE_DATES[name], f"{root}/raw/{name}")
-        _replace_days(curated, CURATED_DATES[name], f"{root}/curated/{name}")
+        _replace_days(accepted, CURATED_DATES[name], f"{root}/curated/{name}")
+        for row in days.collect():
+            accepted.drop("load_date").limit(0).write.mode("overwrite").parquet(f"{root}/curated/{name}/load_date={row.load_date}")
 
 
 def _replace_days(df: DataFrame, time: str, path: str) -> None:
@@ -155,12 +153,6 @@ def _replace_days(df: DataFrame, time: str, path: str) -> None:
     )
 
 
-def read_zone(spark: SparkSession, root: str, zone: str, name: str) -> DataFrame:
-    """The rows of an extract in a zone ("raw" or "curated"), with their load date."""
-    rows = spark.read.parquet(f"{root}/{zone}/{name}")
-    return rows.where(~F.col(NO_ROWS)).drop(NO_ROWS) if NO_ROWS in rows.columns else rows
-
-
 def raw_curated_zones(spark: SparkSession, base: str) -> DataFrame:
     """Land four extracts in both zones; rows per zone, source and load date."""
     root = run_folder(spark, "raw_curated_zones")
@@ -168,7 +160,7 @@ def raw_curated_zones(spark: SparkSession, base: str) -> DataFrame:
     for name in ZONE_DATES:
         land_zones(spark, name, read_table(spark, base, name), root)
         for zone in ("raw", "curated"):
-            counts = read_zone(spark, root, zone, name).groupBy("load_date").count().select(
+            counts = spark.read.parquet(f"{root}/{zone}/{name}").groupBy("load_date").count().select(
                 F.lit(zone).alias("zone"), F.lit(name).alias("source"), "load_date", F.col("count").alias("rows")
             )
             out = counts if out is None else out.unionByName(counts)
@@ -195,10 +187,11 @@ def create_star_schema_tables(spark: SparkSession, database: str, location: str)
 
 
 def star_schema_tables(spark: SparkSession, base: str) -> DataFrame:
-    """The nine star-schema tables created in a fresh database and folder."""
+    """The nine star-schema tables of a fresh database over a star schema built from the extracts; a row per table, with its rows."""
     root = run_folder(spark, "star_schema_tables")
+    built = build_star_schema(spark, base, root)
     database = "freightlens_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
-    return create_star_schema_tables(spark, database, root)
+    return create_star_schema_tables(spark, database, store.latest_numbered(spark, f"{root}/_current")).join(built, "table")
 
 
 def conform_to_star(df: DataFrame, table: str) -> DataFrame:
@@ -217,7 +210,12 @@ def conform_to_star(df: DataFrame, table: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """All five dimensions and four facts from the sources, written under ``root`` in place of earlier ones."""
+    """All five dimensions and four facts from the sources, published together as a new snapshot under ``root``.
+
+    Readers (see :func:`read_star`) stay with the earlier snapshot until every
+    table of the new one is written, so a build that fails changes nothing.
+    """
+    snapshot = f"{root}/snapshot_{uuid.uuid4().hex}"
     sites = read_table(spark, base, "warehouse_sites")
     orders = read_table(spark, base, "order_feed")
     dim_supplier = dims.scd2_apply(dims.supplier_incoming(read_table(spark, base, "supplier_master")),
@@ -228,8 +226,8 @@ def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
     rows = []
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        rows.append((name, store.append_table(conform_to_star(df, name), f"{root}/{name}", mode="overwrite")))
-        return spark.read.parquet(f"{root}/{name}")
+        rows.append((name, store.append_table(conform_to_star(df, name), f"{snapshot}/{name}")))
+        return spark.read.parquet(f"{snapshot}/{name}")
 
     # The facts read the stored dimensions, so none is computed twice.
     dim_supplier, dim_warehouse = write("dim_supplier", dim_supplier), write("dim_warehouse", dim_warehouse)
@@ -242,9 +240,15 @@ def build_star_schema(spark: SparkSession, base: str, root: str) -> DataFrame:
         write("fact_shipment", facts.fact_shipment_build(state, dim_carrier, dim_warehouse, latest_orders))
     write("fact_telemetry", facts.fact_telemetry_build(read_table(spark, base, "sensor_readings")))
     write("fact_weather", facts.fact_weather_build(weather.weather_json_flatten(read_table(spark, base, "weather_responses"))))
+    store.append_numbered(spark, f"{root}/_current", snapshot)
     return spark.createDataFrame(rows, "table STRING, rows BIGINT")
 
 
+def read_star(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the star schema published last under ``root``."""
+    return spark.read.parquet(f"{store.latest_numbered(spark, f'{root}/_current')}/{table}")
+
+
 def star_schema_build(spark: SparkSession, base: str) -> DataFrame:
     """The whole star schema built into a fresh folder; rows written per table."""
     return build_star_schema(spark, base, run_folder(spark, "star_schema_build"))

@@ -18,9 +18,9 @@ def stream_telemetry_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Accepted readings delivered by a bounded ingest run over the messages."""
     root = run_folder(spark, "stream_telemetry_ingest")
     q = streams.start_telemetry_ingest(streams.message_stream(spark, table_path(base, "telemetry_messages")),
-                                       f"{root}/readings", f"{root}/quarantine", f"{root}/_checkpoint")
+                                       f"{root}/messages", f"{root}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/readings").drop("batch_id")
+    return streams.ingested_readings(spark, f"{root}/messages")
 
 
 def stream_cold_chain_alerts(spark: SparkSession, base: str) -> DataFrame:

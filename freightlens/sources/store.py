@@ -211,9 +211,14 @@ def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
 
 
 def append_numbered(spark: SparkSession, path: str, value: str | None) -> None:
-    """Add a value that readers take instead of the earlier ones; those stay, so a failed write loses nothing."""
-    number = spark.read.parquet(path).agg(F.max("number")).first()[0] + 1 if table_exists(spark, path) else 0
-    spark.createDataFrame([(number, value)], "number LONG, value STRING").coalesce(1).write.mode("append").parquet(path)
+    """Store a value that readers take instead of the earlier one.
+
+    Values take turns in two slots: the last one stays while the next is
+    written, so a failed write loses nothing, and the files don't add up.
+    """
+    number = spark.read.schema("number LONG").parquet(path).agg(F.max("number")).first()[0] + 1 if table_exists(spark, path) else 0
+    one = spark.createDataFrame([(number, value)], "number LONG, value STRING").coalesce(1)
+    one.write.mode("overwrite").parquet(f"{path}/slot={number % 2}")
 
 
 def latest_numbered(spark: SparkSession, path: str) -> str | None:

@@ -2,9 +2,9 @@
 
 All three share the batch decoder, so a reading means the same thing in a
 stream and in a scheduled load.  Progress is checkpointed: a restart resumes
-from the last committed offsets.  Ingested readings go into a ``batch_id``
-folder per micro-batch with overwrite, and windows are merged by key, so a
-batch replayed after a failure replaces itself instead of adding rows twice.
+from the last committed offsets.  A file sink commits each micro-batch once,
+and windows are merged by key, so a batch replayed after a failure never adds
+rows twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.dates import utc_date
+from freightlens.functions.dates import utc_date, utc_wall_clock
 from freightlens.functions.numeric import valid_double
 from freightlens.operators import messages
 from freightlens.operators.telemetry import WINDOW_METRICS, cold_chain_alerts
@@ -22,7 +22,9 @@ from freightlens.schemas import TELEMETRY_MESSAGES
 from freightlens.sources import store
 
 WINDOW_TABLE = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, " + "".join(
-    f"{m}_{s} DOUBLE, " for m in WINDOW_METRICS for s in ("mean", "min", "max")) + "shock_g_max DOUBLE, batch_id LONG, window_date DATE"
+    f"{m}_{s} DOUBLE, " for m in WINDOW_METRICS for s in ("mean", "min", "max")) + "shock_g_max DOUBLE, batch_id LONG, window_hour STRING"
+INGESTED = ("topic STRING, received_at TIMESTAMP, reason STRING, device_id STRING, shipment_id STRING, timestamp TIMESTAMP, "
+            + "".join(f"{m} DOUBLE, " for m in messages.METRICS) + "accepted BOOLEAN, received_date DATE")
 WATERMARK = "10 minutes"
 WINDOW = "5 minutes"
 
@@ -45,22 +47,28 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(stream_source_path(path))
 
 
-def start_telemetry_ingest(stream: DataFrame, sink: str, quarantine: str, checkpoint: str, available_now: bool = True):
-    """Decode every message and deliver accepted readings to ``sink``, rejects to ``quarantine``."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.telemetry_json_decode(batch).persist()
-        try:
-            messages.rows_where(decoded, F.col("accepted"), ["topic", *messages.DECODED_COLUMNS]).write.mode(
-                "overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            messages.rejected_messages(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            decoded.unpersist()
+def start_telemetry_ingest(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Decode every message into ``sink``, accepted readings and rejected messages apart, each by day of arrival.
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    The folders grow with the calendar, not with the number of micro-batches.
+    """
+    decoded = messages.telemetry_json_decode(stream).withColumn("received_date", utc_date("received_at"))
+    writer = decoded.writeStream.format("parquet").partitionBy("accepted", "received_date").option("path", sink).option(
+        "checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def ingested_readings(spark: SparkSession, sink: str) -> DataFrame:
+    """The accepted readings, redelivered ones included."""
+    return spark.read.schema(INGESTED).parquet(sink).where("accepted").select("topic", *messages.DECODED_COLUMNS)
+
+
+def ingest_quarantine(spark: SparkSession, sink: str) -> DataFrame:
+    """The rejected messages with their reasons."""
+    return spark.read.schema(INGESTED).parquet(sink).where("NOT accepted").select("topic", "received_at", "reason")
+
+
 def start_cold_chain_alerts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Append a CRITICAL alert per streamed reading outside 2-8 °C to a file sink.
 
@@ -96,9 +104,10 @@ def window_aggregates(readings: DataFrame, watermark: str = WATERMARK, width: st
 def merge_windows(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Put the windows that a micro-batch updated in place of their earlier rows."""
     spark = batch.sparkSession
-    rows = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "window_date": utc_date("window_start")})
+    hour = F.date_format(utc_wall_clock("window_start"), "yyyy-MM-dd-HH")
+    rows = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "window_hour": hour})
     with store.staging_folder(spark, sink) as staging:
-        store.merge_by_period(spark, rows, sink, ["device_id", "window_start"], "batch_id", "window_date", staging)
+        store.merge_by_period(spark, rows, sink, ["device_id", "window_start"], "batch_id", "window_hour", staging)
 
 
 def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
@@ -106,7 +115,7 @@ def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, avail
 
     Update mode emits a window whenever it changes, and the watermark lets
     the state of closed windows go, so state stays bounded however long the
-    stream runs.  The table is partitioned by day; a batch rewrites the days
+    stream runs.  The table is partitioned by hour; a batch rewrites the hours
     of its windows only, and reading it costs no more after many batches.
     """
     readings = messages.accepted_readings(messages.telemetry_json_decode(stream))
@@ -118,4 +127,4 @@ def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, avail
 
 def read_windows(spark: SparkSession, sink: str) -> DataFrame:
     """The current value of every window."""
-    return spark.read.schema(WINDOW_TABLE).parquet(sink).drop("batch_id", "window_date")
+    return spark.read.schema(WINDOW_TABLE).parquet(sink).drop("batch_id", "window_hour")

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.operators import conform, dimensions as dims, messages
@@ -118,10 +119,10 @@ def test_star_schema_build_writes_typed_tables(spark, data_dir, scratch):
     summary = {r.table: r.rows for r in publish.build_star_schema(spark, base, scratch).collect()}
     assert set(summary) == set(STAR_SCHEMA_DDL)
     for table, rows in summary.items():
-        df = spark.read.parquet(f"{scratch}/{table}")
+        df = publish.read_star(spark, scratch, table)
         assert df.count() == rows
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in star_schema(table)]
-    fact = spark.read.parquet(f"{scratch}/fact_order")
+    fact = publish.read_star(spark, scratch, "fact_order")
     assert fact.groupBy("order_id").count().where("count > 1").count() == 0
 
 
@@ -182,17 +183,17 @@ def test_star_schema_can_be_built_again(spark, data_dir, scratch):
     base = str(data_dir / "sf0.001")
     first = rows(publish.build_star_schema(spark, base, scratch))
     assert rows(publish.build_star_schema(spark, base, scratch)) == first
-    assert {r.table: spark.read.parquet(f"{scratch}/{r.table}").count() for r in first} == {r.table: r.rows for r in first}
+    assert {r.table: publish.read_star(spark, scratch, r.table).count() for r in first} == {r.table: r.rows for r in first}
 
 
 def test_reload_with_every_row_rejected_clears_the_day(spark, data_dir, scratch):
     orders = read_table(spark, str(data_dir / "sf0.001"), "order_feed")
     publish.land_zones(spark, "order_feed", orders, scratch)
-    day = publish.read_zone(spark, scratch, "curated", "order_feed").agg(F.min("load_date")).first()[0]
+    day = spark.read.parquet(f"{scratch}/curated/order_feed").agg(F.min("load_date")).first()[0]
     bad = orders.where(F.to_date("extracted_at") == F.lit(day)).withColumn("quantity_ordered", F.lit(-1).cast("long"))
-    before = publish.read_zone(spark, scratch, "curated", "order_feed").where(F.col("load_date") != F.lit(day)).count()
+    before = spark.read.parquet(f"{scratch}/curated/order_feed").where(F.col("load_date") != F.lit(day)).count()
     publish.land_zones(spark, "order_feed", bad, scratch)
-    after = publish.read_zone(spark, scratch, "curated", "order_feed")
+    after = spark.read.parquet(f"{scratch}/curated/order_feed")
     assert after.where(F.col("load_date") == F.lit(day)).count() == 0 and after.count() == before
 
 
@@ -240,3 +241,58 @@ def test_scheduled_runs_reach_one_load_of_everything(spark, data_dir):
         assert first.rows_added == first.fact_rows > 0 and second.rows_added > 0 and third.rows_added == 0
         assert second.fact_rows == third.fact_rows == load(spark, base).count()
         assert first.cursor < second.cursor == third.cursor and third.rows_read < second.rows_read
+
+
+def test_failed_star_build_leaves_the_earlier_one(spark, data_dir, scratch, monkeypatch):
+    base = str(data_dir / "sf0.001")
+    publish.build_star_schema(spark, base, scratch)
+    before = rows(publish.read_star(spark, scratch, "dim_supplier"))
+    monkeypatch.setattr(publish.facts, "fact_weather_build", lambda snapshots: snapshots.select("missing"))
+    with pytest.raises(Exception, match="missing"):
+        publish.build_star_schema(spark, base, scratch)
+    assert rows(publish.read_star(spark, scratch, "dim_supplier")) == before and publish.read_star(spark, scratch, "fact_weather").count() > 0
+
+
+def live_source(spark, folder):
+    """A source that shows what it holds at each read, as a database does."""
+    import pandas as pd
+
+    def read(batches):
+        for _ in batches:
+            yield pd.concat(map(pd.read_parquet, sorted(Path(folder).glob("*.parquet"))))
+
+    from freightlens.schemas import WEATHER_RESPONSES
+
+    return spark.range(1).coalesce(1).mapInPandas(read, WEATHER_RESPONSES)
+
+
+def test_rows_that_arrive_during_a_load_are_read_by_the_next(spark, scratch, monkeypatch):
+    import pandas as pd
+
+    def arrive(name, *minutes):
+        # Responses made up for the test.
+        body = '{"main": {"temp": 1, "humidity": 2}, "wind": {"speed": 3}, "weather": [{"main": "Clear"}]}'
+        rows = [("10001", pd.Timestamp(f"2026-01-01 00:{m:02}:00"), 200, body) for m in minutes]
+        frame = pd.DataFrame(rows, columns=["location_id", "fetched_at", "http_status", "body"]).astype({"http_status": "int32"})
+        frame.to_parquet(f"{scratch}/{name}.parquet")
+
+    arrive("1", 1, 5)
+    source, append = live_source(spark, scratch), store.append_new
+
+    def append_while_rows_arrive(*args, **kwargs):
+        arrive("2", 6, 9)
+        return append(*args, **kwargs)
+
+    monkeypatch.setattr(store, "append_new", append_while_rows_arrive)
+    first = loads.weather_load(spark, source, f"{scratch}/warehouse")
+    monkeypatch.setattr(store, "append_new", append)
+    second = loads.weather_load(spark, source, f"{scratch}/warehouse")
+    third = loads.weather_load(spark, source, f"{scratch}/warehouse")
+    assert [run["rows_written"] for run in (first, second, third)] == [2, 2, 0] and third["fact"].count() == 4
+    assert third["rows_read"] == 1 and third["cursor"] == second["cursor"]
+
+
+def test_stored_cursors_do_not_add_up(spark, scratch):
+    for day in range(1, 8):
+        store.write_cursor(spark, f"{scratch}/c", f"2026-01-0{day}")
+    assert store.read_cursor(spark, f"{scratch}/c") == "2026-01-07" and len(list((Path(scratch) / "c").rglob("*.parquet"))) == 2

@@ -10,12 +10,12 @@ def test_stream_ingest_equals_batch_and_restart_repeats_nothing(spark, data_dir,
     base = str(data_dir / "sf0.001")
     src = table_path(base, "telemetry_messages")
     for _ in range(2):
-        streams.start_telemetry_ingest(streams.message_stream(spark, src), f"{scratch}/out", f"{scratch}/q", f"{scratch}/ck").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out").drop("batch_id")
+        streams.start_telemetry_ingest(streams.message_stream(spark, src), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = streams.ingested_readings(spark, f"{scratch}/out")
     want = messages.telemetry_json_decode(read_table(spark, base, "telemetry_messages")).where("accepted").select(
         "topic", *messages.DECODED_COLUMNS)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
-    assert spark.read.parquet(f"{scratch}/q").count() + got.count() == read_table(spark, base, "telemetry_messages").count()
+    assert streams.ingest_quarantine(spark, f"{scratch}/out").count() + got.count() == read_table(spark, base, "telemetry_messages").count()
 
 
 def test_stream_alerts_equal_batch(spark, data_dir, scratch):
@@ -91,6 +91,6 @@ def test_windows_stay_one_row_each_over_many_batches(spark, data_dir, scratch):
     assert stored.select("batch_id").distinct().count() > 1
     assert stored.count() == stored.select("device_id", "window_start").distinct().count() == streams.read_windows(spark, f"{scratch}/out").count()
     before = sorted(map(str, stored.collect()))
-    again = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).drop("window_date")
+    again = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).drop("window_hour")
     streams.merge_windows(again.drop("batch_id"), again.first().batch_id, f"{scratch}/out")
     assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == before
