@@ -16,13 +16,13 @@ from __future__ import annotations
 import array
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.vocabulary import PIECE_PATTERN, ByteLevelVocabulary, WordCache, read_vocabulary, split_words
 
-MEMO_PAIRS = 400_000
+MEMO_PAIRS = 300_000
 
 
 class BacktrackingEncoder:
@@ -97,18 +97,20 @@ class BacktrackingEncoder:
                 ahead, taken = longest(piece, after), True
             at, token = after, next(ahead)[1]
 
+
 def text_encoder(vocabulary: ByteLevelVocabulary):
     """A function from a text to its token ids, packed as little-endian unsigned 32-bit integers."""
     import regex
 
     pieces = regex.compile(PIECE_PATTERN).findall
     encoder = BacktrackingEncoder(vocabulary)
-    known = WordCache(lambda piece: packed(encoder.encode(piece.encode().decode("latin-1"))), limit=200_000)
+    whole = {token: packed([i]) for token, i in encoder.rank.items()}.get
 
     def encode(text: str) -> bytes:
-        return b"".join(map(known.__getitem__, pieces(text)))
+        latin = (piece if piece.isascii() else piece.encode().decode("latin-1") for piece in pieces(text))
+        return b"".join([whole(piece) or packed(encoder.encode(piece)) for piece in latin])
 
-    words = WordCache(lambda word: encode(" " + word), limit=200_000)
+    words = WordCache(lambda word: encode(" " + word))
 
     def encode_text(text: str) -> bytes:
         first, *rest = split_words(text)
@@ -133,11 +135,11 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = text_encoder(shared.value)
         for texts in batches:
-            yield pd.Series([encode_text(t) for t in texts], dtype="object")
+            yield pa.array([encode_text(text.as_py()) for text in texts], pa.binary())
 
     return docs.select(F.col(id_col).alias("doc_id"), encode(F.coalesce(F.col(text_col), F.lit(""))).alias("ids"))
 
@@ -146,11 +148,10 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for (null ids: no bytes)."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_bytes = {i: token for token, i in shared.value.ranks.items()}
         for rows in batches:
-            yield pd.Series([b"".join(map(token_bytes.__getitem__, memoryview(ids or b"").cast("I"))) for ids in rows],
-                            dtype="object")
+            yield pa.array([b"".join(map(token_bytes.__getitem__, memoryview(ids.as_py() or b"").cast("I"))) for ids in rows], pa.binary())
 
     return encoded.withColumn("decoded", decode("ids"))

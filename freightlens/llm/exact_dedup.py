@@ -2,20 +2,20 @@
 
 Each partition of the documents starts as one run: its distinct digests, each
 with the document to keep and the number of copies.  In every round ``FAN_IN``
-neighbouring runs become one by a merge on the digest, until a single run is
-left.  A copy is thus dropped in the first round in which it meets its twin,
+neighbouring runs become one by a sorted merge on the digest, until a single
+run is left.  A copy is thus dropped in the first round in which it meets its twin,
 and no task ever holds more than its share of the digests of a few runs.  Only
 digests travel, never texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.session import checkpoint_root
 
-FAN_IN = 16
+FAN_IN = 4
 
 
 def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -25,16 +25,21 @@ def text_digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.octet_length(text).cast("long").alias("n_bytes"))
 
 
-def merge_runs(runs: DataFrame, last_run: int, keep) -> DataFrame:
-    """Merge sorted runs (run, digest, n_bytes, keep_id, group_size) round by round into one.
+def merge_runs(runs: DataFrame, last_run: int, keep: str) -> DataFrame:
+    """Merge runs (run, digest, n_bytes, keep_id, group_size) round by round into one.
 
-    Two entries merge only if digest and length agree, at every level.
+    In each round the runs that become one are dealt by digest to tasks and
+    sorted, so equal digests of different runs lie side by side; of these the
+    first stays, by the smallest or largest id, with all their copies.
+    Entries count as equal only if digest and length agree, at every level.
     """
+    best = F.col("keep_id").asc_nulls_last() if keep == "smallest" else F.col("keep_id").desc_nulls_last()
+    side_by_side = Window.partitionBy("run", "digest", "n_bytes").orderBy(best)
+    entries = side_by_side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     while True:
         last_run //= FAN_IN
-        merged_run = F.floor(F.col("run") / FAN_IN).cast("int").alias("run")
-        runs = runs.groupBy(merged_run, "digest", "n_bytes").agg(
-            keep("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        runs = runs.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
+        runs = runs.withColumns({"place": F.row_number().over(side_by_side), "group_size": F.sum("group_size").over(entries)}).where("place = 1").drop("place")
         if last_run == 0:
             return runs.drop("run")
 
@@ -50,12 +55,13 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", id_col: str = "doc
     another; a group with null ids only keeps them all.  Other columns are
     ignored, whatever their names; an empty table gives an empty result.
     """
-    choose = {"smallest": F.min, "largest": F.max}[keep]
+    first = {"smallest": F.min, "largest": F.max}[keep]
     checkpoint_root(docs.sparkSession)
     digests = text_digests(docs, id_col, text_col).withColumn("run", F.spark_partition_id()).checkpoint()
     last_run = digests.agg(F.max("run")).first()[0] or 0
-    runs = digests.select("run", "digest", "n_bytes", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    groups = merge_runs(runs, last_run, choose)
+    # Copies within a partition are one entry of its run from the start, so no digest is ever met by more than a few entries.
+    runs = digests.groupBy("run", "digest", "n_bytes").agg(first("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = merge_runs(runs, last_run, keep)
     # A hot digest fills one partition of the documents' side of this join; adaptive execution splits it.
     return digests.drop("run").join(groups, ["digest", "n_bytes"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -66,10 +72,9 @@ def drop_duplicates(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_
     """The documents, all columns as they were, without the copies that :func:`exact_duplicates` drops.
 
     The join asks for the dropped documents, which are the fewer: Spark
-    broadcasts them if they are small enough and shuffles otherwise.
+    broadcasts them if they are small enough and shuffles otherwise.  Nulls,
+    empty texts and repeated rows are treated as there.
     """
-    dropped = exact_duplicates(docs, keep, id_col, text_col).where("NOT kept").select(
-        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_sha256")).distinct()
-    same = F.col(id_col).eqNullSafe(F.col("_dropped_id")) & (
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_dropped_sha256"))
-    return docs.join(dropped, same, "left_anti")
+    dropped = exact_duplicates(docs, keep, id_col, text_col).where("NOT kept").select("doc_id", "text_sha256").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha256"))
+    return rows.join(dropped, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha256") == F.col("text_sha256")), "left_anti").select("row.*")

@@ -17,22 +17,29 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: Frequent function words of the languages the rules are meant for: English, French, German, Spanish.
+#: Frequent function words of languages written in Latin letters: English, French, German, Spanish, Italian, Portuguese, Dutch,
+#: Catalan, Finnish, Estonian, Indonesian, Swahili, Tagalog, Irish and Latin.
 STOP_WORDS = (
     "the", "and", "of", "to", "in", "is", "that", "was", "for", "with", "a", "on", "by",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "que", "qui", "en", "pour",
     "der", "die", "das", "und", "zu", "ein", "eine", "mit", "von", "den", "ist", "nicht",
     "el", "los", "las", "y", "del", "una", "se", "con", "por", "para", "al",
+    "il", "di", "che", "non", "per", "o", "os", "do", "da", "em", "het", "een", "van", "dat", "i", "els", "amb",
+    "ja", "ei", "että", "oli", "yang", "dan", "untuk", "dengan", "na", "ya", "wa", "kwa", "ang", "ng", "sa", "mga",
+    "an", "agus", "est", "ut",
 )
+#: Letters that none of these languages uses: where they are common, the text is in another one, and stop words say nothing.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-Z\u00AA\u00BA\u00C0-\u00C4\u00C7-\u00CF\u00D1-\u00D6\u00D9-\u00DC\u00DF-\u00E4\u00E7-\u00EF\u00F1-\u00F6\u00F9-\u00FC\u00FF\u0152\u0153]]"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: name, statistic, lowest and highest accepted value (None: open).  Texts of a language without
-#: listed stop words should be judged by a table without the stop-word rule.
+#: name, statistic, lowest and highest accepted value (None: open).  Word lengths count only in texts with
+#: fewer than one in 200 characters from other languages' letters, stop words only in such texts of 50 words or more.
 THRESHOLDS = (
-    ("mean_word_length", "try_divide(word_chars, n_words)", 2.0, 14.0),
+    ("mean_word_length", "IF(200 * n_other_letters < word_chars, try_divide(word_chars, n_words), 2)", 2.0, 14.0),
     ("symbol_ratio", "try_divide(n_symbols, n_words)", None, 0.3),
-    ("shout_ratio", "try_divide(n_shouts, n_words)", None, 0.3),
+    ("capital_ratio", "try_divide(n_capitals, word_chars)", None, 0.4),
     ("duplicate_line_ratio", "try_divide(n_dup_lines, n_lines)", None, 0.5),
-    ("stop_word_ratio", "IF(n_words >= 50, try_divide(n_stop_words, n_words), 1)", 0.02, None),
+    ("stop_word_ratio", "IF(n_words >= 50 AND 200 * n_other_letters < word_chars, try_divide(n_stop_words, n_words), 1)", 0.02, None),
 )
 
 
@@ -74,7 +81,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.regexp_count("text", F.lit(r"!!(?=\s|$)")).cast("long").alias("n_shouts"),
+        (F.length("text") - F.length(F.translate("text", CAPITALS, ""))).cast("long").alias("n_capitals"),
+        F.regexp_count("text", F.lit(OTHER_LETTERS)).cast("long").alias("n_other_letters"),
         F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         repeated_words(F.col("words")).alias("runs"))
     repeated = F.when(F.size(F.array_distinct("runs")) == F.size("runs"), F.lit(0)).otherwise(covered_words(F.col("runs")))
@@ -107,7 +115,9 @@ def judge_quality(docs: DataFrame, thresholds=THRESHOLDS, id_col: str = "doc_id"
     of them in repeated runs), kept, broken_rules.  ``thresholds`` lists
     (name, SQL expression over the statistics, lowest, highest).  A null or
     empty text has no words and fails; repeated rows and null ids are judged
-    like any other; other columns are ignored.
+    like any other; other columns are ignored.  A text in a language without
+    listed stop words is judged by the other rules alone, as is a text of
+    fewer than 50 words.
     """
     statistics = text_statistics(docs, id_col, text_col)
     holds, broken = compile_rules(thresholds)
@@ -120,6 +130,9 @@ def judge_quality(docs: DataFrame, thresholds=THRESHOLDS, id_col: str = "doc_id"
 
 
 def keep_quality(docs: DataFrame, thresholds=THRESHOLDS, text_col: str = "text") -> DataFrame:
-    """The documents that pass, all columns as they were; judged row by row, so nothing is shuffled."""
+    """The documents that pass, all columns as they were; judged row by row, so nothing is shuffled.
+
+    Null and empty texts have no words and go; of repeated rows all stay or all go.
+    """
     whole = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return judge_quality(whole, thresholds, id_col="row").where("kept").select("doc_id.*")

@@ -70,7 +70,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     archives = run_folder(spark, "archives")
     warc.write_archives(warc.page_records(pages, "page_id", "url", "html"), archives, REVISIT_BYTES)
     id_type = pages.schema["page_id"].dataType
-    return warc.read_archives(spark, archives).select(
+    records = stage(spark, warc.read_archives(spark, archives).drop("payload"), run_folder(spark, "archived_records"))
+    return warc.verified_revisits(records).select(
         F.col("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"))
 

@@ -2,10 +2,12 @@
 
 Strong kinds are reported wherever they match.  Login names, random-looking
 keys and service addresses are common in harmless text; they are parts of a
-credential only together.  A join inside each text links the parts that share
-a block of it, however long, and those within ``REACH`` characters of each
-other across blocks; a weak part is reported only if the parts that complete
-it are there.  A block is a paragraph or a section of settings.
+credential only together.  An interval join inside each text links the parts
+that share a block of it, however long, and those within ``REACH`` characters
+of each other across blocks; a weak part is reported only if the parts that
+complete it are there.  A block is a paragraph or a section of settings.  The
+parts are sorted by position, so of each kind only the nearest before and
+after a weak part need a look, and the work grows with their number.
 
 Everything is a projection of the text: nothing is shuffled.
 """
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from freightlens.operators.selection import rows_where
 
 REACH = 200
-SUM_BLOCK = 256
+SCAN_BLOCK = 256
+TEXT_BLOCK = 1024
 MASK = "[SECRET]"
 
 #: The line end in front of a new block: a section's header, or after a blank line text that neither is indented nor sets or comments something.
@@ -53,25 +56,28 @@ WEAK = (
     ("key", RANDOM_KEY, 0, 20),
     ("endpoint", r"""(?i)\b(?:https?|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\x20\x09-\x0D"'<>]+""", 0, 8),
 )
+#: Parts that complete others: who or where a credential belongs to, and what is secret about it.
+OWNERS = ("access", "login")
+SECRETS = ("assign", "hex", "key")
 #: The parts that complete a weak one: one kind of each group must be linked to it.
-COMPLETED_BY = {
-    "login": [("assign", "hex", "key")],
-    "key": [("access", "login")],
-    "endpoint": [("access", "login"), ("assign", "hex", "key")],
-}
+COMPLETED_BY = {"login": (SECRETS,), "key": (OWNERS,), "endpoint": (OWNERS, SECRETS)}
+
+
+def before_each(values: Column, first: Column, combine) -> Column:
+    """For each value all earlier ones combined, from ``first`` on; in blocks, so that long arrays stay cheap."""
+    add = lambda found, value: F.array_append(found, combine(F.element_at(found, -1), value))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(SCAN_BLOCK))
+    blocks = F.transform(starts, lambda at: F.aggregate(F.slice(values, at, SCAN_BLOCK), F.array(first), add))
+    bases = lambda found: F.aggregate(found, F.array(first), lambda bases, block: add(bases, F.element_at(block, -1)))
+    # The array of one element gives the blocks a name, so that they are computed once.
+    joined = F.transform(F.array(blocks), lambda found: F.zip_with(found, F.slice(bases(found), 1, F.size(found)), lambda block, base: F.transform(
+        F.slice(block, 1, F.size(block) - 1), lambda value: combine(base, value))))
+    return F.flatten(F.get(joined, F.lit(0)))
 
 
 def sums_before(values: Column) -> Column:
-    """For each value the sum of those before it, summed in blocks so that long arrays stay cheap."""
-    zero = F.array(F.lit(0))
-    add = lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value)
-    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(SUM_BLOCK))
-    blocks = F.transform(starts, lambda at: F.aggregate(F.slice(values, at, SUM_BLOCK), zero, add))
-    bases = lambda sums: F.aggregate(sums, zero, lambda bases, block: add(bases, F.element_at(block, -1)))
-    # The array of one element gives the sums a name, so that they are computed once.
-    joined = F.transform(F.array(blocks), lambda sums: F.zip_with(sums, F.slice(bases(sums), 1, F.size(sums)), lambda block, base: F.transform(
-        F.slice(block, 1, F.size(block) - 1), lambda value: value + base)))
-    return F.flatten(F.get(joined, F.lit(0)))
+    """For each value the sum of those before it."""
+    return before_each(values, F.lit(0), lambda total, value: total + value)
 
 
 def spans_between(kind: str, rank: int, matches: Column, parts: Column, gaps: Column, least: int) -> Column:
@@ -92,15 +98,34 @@ def gaps_sizes(gaps: Column, matches: Column) -> Column:
     return F.transform(F.slice(gaps, 1, F.size(matches)), lambda gap: F.length(gap))
 
 
-def linked(spans: Column, span: Column) -> Column:
-    """Whether one of ``spans`` lies in the block of ``span`` or within reach of it."""
-    return F.exists(spans, lambda other: (other["block"] == span["block"]) | (
-        (other["start"] < span["end"] + REACH) & (other["end"] > span["start"] - REACH)))
+def completed(spans: Column) -> Column:
+    """The spans, sorted by position, without the weak ones that no part completes.
+
+    The parts of a group lie in order, so the last one before a span has the
+    greatest end and block of all before it, and the next one the smallest
+    start and block.
+    """
+    nothing = F.lit(None).cast("struct<block:int,at:int>")
+    place = lambda kinds, at, sign: lambda s: F.when(s["kind"].isin(*kinds), F.struct((sign * s["block"]).alias("block"), (sign * s[at]).alias("at")))
+    nearest = lambda values: before_each(values, nothing, F.greatest)
+    sides = []
+    for name, kinds in (("owner", OWNERS), ("secret", SECRETS)):
+        sides += [nearest(F.transform(spans, place(kinds, "end", 1))).alias(f"{name}_before"),
+                  F.reverse(nearest(F.reverse(F.transform(spans, place(kinds, "start", -1))))).alias(f"{name}_after")]
+
+    def complete(found: Column) -> Column:
+        span = found["span"]
 
+        def linked(name: str) -> Column:
+            before, after = found[f"{name}_before"], found[f"{name}_after"]
+            near = (before["block"] == span["block"]) | (before["at"] > span["start"] - REACH)
+            return F.coalesce(near, F.lit(False)) | F.coalesce((-after["block"] == span["block"]) | (-after["at"] < span["end"] + REACH), F.lit(False))
 
-def completed_by(groups: list[tuple[str, ...]]):
-    """The condition on a weak span that a part of each group of kinds is linked to it."""
-    return lambda span: reduce(and_, [reduce(or_, [linked(F.col(kind), span) for kind in group]) for group in groups])
+        groups = {OWNERS: linked("owner"), SECRETS: linked("secret")}
+        weak = [(span["kind"] != kind) | reduce(and_, [groups[group] for group in needed]) for kind, needed in COMPLETED_BY.items()]
+        return reduce(and_, weak)
+
+    return F.transform(F.filter(F.arrays_zip(spans.alias("span"), *sides), complete), lambda found: found["span"])
 
 
 def with_spans(docs: DataFrame, text_col: str) -> DataFrame:
@@ -120,11 +145,12 @@ def with_spans(docs: DataFrame, text_col: str) -> DataFrame:
     found = found.select("row", "text", *[
         F.when(F.size(f"match_{k}") > 0, spans_between(k, i, F.col(f"match_{k}"), F.col(f"part_{k}"), F.col(f"gaps_{k}"), least))
         .otherwise(F.array()).alias(k) for i, (k, _, _, least) in enumerate(kinds)])
-    completed = [F.filter(kind, completed_by(groups)) for kind, groups in COMPLETED_BY.items()]
     strong = F.sort_array(F.concat(*[F.col(k) for k, _, _, _ in STRONG]))
-    spans = F.sort_array(F.concat(*[F.col(k) for k, _, _, _ in STRONG], *completed))
+    found = found.select("row", "text", strong.alias("strong"), F.concat(*[F.col(k) for k, _, _, _ in WEAK]).alias("weak"))
+    found = found.select("row", "text", "strong", F.when(F.size("weak") > 0, F.sort_array(F.concat("strong", "weak"))).alias("all"))
+    spans = F.when(F.col("all").isNull(), F.col("strong")).otherwise(completed(F.col("all")))
     # Taken through a generator, so that no filter on the spans is pushed into their computation.
-    return rows_where(found, F.lit(True), ["row", "text", strong.alias("strong"), spans.alias("spans")])
+    return rows_where(found, F.lit(True), ["row", "text", "strong", spans.alias("spans")])
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,19 +166,29 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return with_spans(docs, text_col).select(F.col("row")[id_col].alias("doc_id"), "strong", "spans")
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", size_col: str | None = None) -> DataFrame:
-    """The documents with every found span replaced by a mask; ``size_col``, if given, is the text's length in characters."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+def text_between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text given in blocks of ``TEXT_BLOCK`` characters."""
+    first = F.floor(start / TEXT_BLOCK).cast("int")
+    touched = F.array_join(F.slice(blocks, first + 1, F.ceil(end / TEXT_BLOCK).cast("int") - first), "")
+    return F.when(end > start, F.substring(touched, start - first * TEXT_BLOCK + 1, end - start)).otherwise("")
 
-    def take(done: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.array_append(done["parts"], F.concat(before, F.lit(MASK)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+def mask_secrets(docs: DataFrame, text_col: str = "text", size_col: str | None = None) -> DataFrame:
+    """The documents with every found span replaced by a mask; ``size_col``, if given, is the text's length in characters.
 
-    masked = with_spans(docs, text_col).select("row", F.when(F.size("spans") > 0, F.aggregate("spans", start, take, finish)).alias("masked"))
+    All rows and columns stay.  Texts without a secret, nulls and empty ones
+    among them, stay as they are, and so do their sizes; spans that overlap
+    get one mask.
+    """
+    reached = before_each(F.transform("spans", lambda s: s["end"]), F.lit(0), F.greatest)
+    pieces = F.filter(F.arrays_zip(F.col("spans").alias("span"), reached.alias("from")), lambda piece: piece["span"]["start"] >= piece["from"])
+    cut = with_spans(docs, text_col).select(
+        "row", "text", F.when(F.size("spans") > 0, F.transform(pieces, lambda p: F.struct(p["from"].alias("from"), p["span"]["start"].alias("to")))).alias("kept"),
+        F.array_max(F.transform("spans", lambda s: s["end"])).alias("rest"))
+    cut = cut.withColumn("blocks", F.when(F.col("kept").isNotNull(), F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))))
+    between = F.transform("kept", lambda piece: text_between(F.col("blocks"), piece["from"], piece["to"]))
+    rest = text_between(F.col("blocks"), F.col("rest"), F.length("text"))
+    masked = cut.select("row", F.when(F.col("kept").isNotNull(), F.array_join(F.array_append(between, rest), MASK)).alias("masked"))
     value = {text_col: F.coalesce("masked", F.col("row")[text_col])}
     if size_col:
         value[size_col] = F.when(F.col("masked").isNotNull(), F.length("masked").cast("long")).otherwise(F.col("row")[size_col])

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.operators.components import components
 from freightlens.session import checkpoint_root
 
 MAX_DISTANCE = 3
@@ -142,29 +143,6 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return grouped.sortWithinPartitions("anchor", "pair").mapInArrow(compare, "a long, b long").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components: (node, root) for every node with a link, its component's smallest node as root.
-
-    Alternates between linking every node's larger neighbours, and then its
-    smaller ones, to the smallest node around it, until each component is a
-    star.  The edges are written to the checkpoint folder in every round.
-    """
-    edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root").distinct()
-    before = None
-    while True:
-        edges = edges.checkpoint()
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return edges
-        before = now
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
-        larger = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
-        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = larger.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).where("node <> root")
-        edges = smaller.union(lowest).toDF("node", "root").distinct()
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """The group of near-identical texts that every document belongs to.
@@ -195,12 +173,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
     found = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle_words, distance, "key", "text")
-    columns = [F.col("doc_id.id").alias("_found_id"), F.col("doc_id.digest").alias("_found_digest")]
-    same = F.col(id_col).eqNullSafe(F.col("_found_id")) & (digest == F.col("_found_digest"))
-    left = docs.join(found.where("doc_id <> component_id").select(*columns), same, "left_anti")
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(*columns).checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    left = rows.join(found.where("doc_id <> component_id").select("doc_id"), F.col("key").eqNullSafe(F.col("doc_id")), "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
     if repeated.isEmpty():
-        return left
+        return left.select("row.*")
     # Only the texts of repeated rows are shuffled.
-    once = left.join(repeated, same, "left_semi").withColumn("_digest", digest).dropDuplicates([id_col, "_digest"]).drop("_digest")
-    return left.join(repeated, same, "left_anti").union(once)
+    again = F.col("key").eqNullSafe(F.col("doc_id"))
+    return left.join(repeated, again, "left_anti").union(left.join(repeated, again, "left_semi").dropDuplicates(["key"])).select("row.*")

@@ -18,9 +18,9 @@ BUCKETS = 1 << 14
 
 #: Parts of host names and paths that stand for unwanted and for ordinary sites; invented, not a real block list.
 BLOCKED_WORDS = (
-    "casino", "casino-royal", "win-cash", "slots", "poker", "jackpot", "free-bets", "betting", "cheap-meds", "pills", "viagra", "porn", "xxx",
-    "adult", "adult-cams", "hot-singles", "escorts", "payday-loans", "free-money", "replica-watches", "warez", "keygen", "torrent", "free-iphone",
-    "win-prizes", "miracle-diet", "crypto-doubler", "click-here", "spam", "link-farm", "ads-server", "ad-track", "popup-ads",
+    "casino", "casino-royal", "win-cash", "slots", "poker", "jackpot", "betting", "cheap-meds", "viagra", "porn", "xxx",
+    "adult-cams", "hot-singles", "escorts", "payday-loans", "free-money", "replica-watches", "warez", "keygen", "torrent", "free-iphone",
+    "win-prizes", "miracle-diet", "crypto-doubler", "click-here", "ads-server", "popup-ads",
     *"""
     online-casino live-casino casino-bonus vegas-slots free-slots slot-machine mega-jackpot jackpot-city video-poker poker-room
     poker-stars roulette blackjack baccarat bingo-bonus sports-betting betting-odds bet-now best-bets bookmaker lottery-winner lotto-win
@@ -51,8 +51,8 @@ BLOCKED_WORDS = (
 ALLOWED_WORDS = (
     "news", "library", "university", "museum", "weather", "recipes", "docs", "blog", "forum", "shop", "travel", "science", "history", "music",
     "health", "garden", "school", "local", "maps", "archive", "research", "community", "books", "kitchen", "sports", "theatre", "photos", "support",
-    "education", "station", "national", "information", "translation", "nutrition", "foundation", "heritage", "engineering", "gathering", "another",
-    "brother", "thing", "housing", "learning", "reading", "planning", "together", "northern", "southern", "others", "theory", "method", "athens",
+    "education", "station", "national", "information", "translation", "nutrition", "foundation", "heritage", "engineering", 
+    "housing", "learning", "reading", "planning", "method", 
     "river", "forest", "mountain", "village", "market", "hospital", "transport", "energy", "water", "culture", "language", "nature", "parliament",
     "council", "events", "agenda", "letters", "journal", "review", "gazette", "tribune", "times", "post", "radio", "cinema", "orchestra", "gallery",
     "botany", "physics", "chemistry", "biology", "geology", "maths", "law", "economy", "statistics", "census", "genealogy", "astronomy",

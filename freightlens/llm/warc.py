@@ -11,6 +11,7 @@ executor's unfinished files never appear, on any file system that Spark knows.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from urllib.parse import unquote
@@ -86,9 +87,10 @@ def write_archives(records: DataFrame, path: str, least_bytes: int = 1000, archi
 
 
 def parse_archive(content: bytes) -> Iterator[tuple]:
-    """The records of one archive, by the lengths in their headers."""
+    """The records of one archive, by the lengths in their headers; a payload that differs from its digest is an error."""
     at, size = 0, len(content)
     while at < size:
+        start = at
         body = content.index(b"\r\n\r\n", at) + 4
         version, *lines = content[at:body - 4].decode().split("\r\n")
         if not version.startswith("WARC/"):
@@ -98,10 +100,11 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
         payload = content.index(b"\r\n\r\n", body, end) + 4
         stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", content[body:payload])
         named = lambda field: unquote(m[1].replace("+", " ")) if (m := re.search(r"<urn:record:(.*)>", fields.get(field, ""))) else None
-        revisit = fields["warc-type"] == "revisit"
-        yield (named("warc-record-id") or None, fields.get("warc-target-uri"), fields["warc-type"], named("warc-refers-to"),
-               fields["warc-payload-digest"].removeprefix("sha1:"), int(stated[1]) if stated else end - payload,
-               None if revisit else content[payload:end])
+        digest, size_stated = fields["warc-payload-digest"].removeprefix("sha1:"), int(stated[1]) if stated else end - payload
+        found = None if fields["warc-type"] == "revisit" else content[payload:end]
+        if found is not None and (hashlib.sha1(found).hexdigest(), len(found)) != (digest, size_stated):
+            raise ValueError(f"the payload of the record at byte {start} is damaged")
+        yield (named("warc-record-id") or None, fields.get("warc-target-uri"), fields["warc-type"], named("warc-refers-to"), digest, size_stated, found)
         at = end + len(RECORD_END)
 
 
@@ -118,3 +121,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                                                      [field.split()[0] for field in READ_SCHEMA.split(", ")])
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, READ_SCHEMA)
+
+
+def verified_revisits(records: DataFrame) -> DataFrame:
+    """Records without payloads; digest and size of a revisit are those of the response that it refers to, null if that is missing."""
+    headers = records.drop("payload")
+    responses = headers.where("record_type = 'response'").select(
+        F.col("record_id").alias("of"), F.col("payload_digest").alias("found_digest"), F.col("payload_bytes").alias("found_bytes")).distinct()
+    revisits = headers.where("record_type = 'revisit'").join(responses, F.col("refers_to") == F.col("of"), "left")
+    own = revisits.withColumns({"payload_digest": F.col("found_digest"), "payload_bytes": F.col("found_bytes")}).select(*headers.columns)
+    return headers.where("record_type <> 'revisit'").unionByName(own)

@@ -34,6 +34,15 @@ def test_runs_merge_over_several_rounds(spark):
     assert {(r.keep_id, r.doc_id % 7) for r in rows} == {(i, i) for i in range(7)} and sum(r.kept for r in rows) == 7
 
 
+def test_copies_are_dropped_whatever_the_columns_are_called(spark):
+    rows = [(1, "a", 1, "x"), (2, "a", 2, "y"), (3, None, 3, "z"), (4, "", 4, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _dropped_id int, text_sha256 string").selectExpr("*", "5 AS row", "6 AS key", "7 AS root")
+    for drop in (exact_dedup.drop_duplicates, simhash.drop_near_duplicates):
+        left = drop(docs)
+        assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 3] and drop(docs.limit(0)).count() == 0
+    assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
+
+
 def brute_fingerprint(text, k=3):
     words = text.encode().lower().split()
     if not words:
@@ -118,6 +127,23 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, again).where("record_type = 'revisit' AND refers_to = '7'").count() == 2
 
 
+def test_damaged_payloads_are_noticed(spark):
+    pages = spark.createDataFrame([(i, "u", "page " * 300) for i in range(3)], "page_id long, url string, html string")
+    path = run_folder(spark, "test")
+    warc.write_archives(warc.page_records(pages, "page_id", "url", "html"), path)
+    found = {r.record_id: (r.record_type, r.payload_digest, r.payload_bytes) for r in warc.verified_revisits(warc.read_archives(spark, path)).collect()}
+    digest = hashlib.sha1(b"page " * 300).hexdigest()
+    assert found == {"0": ("revisit", digest, 1500), "1": ("revisit", digest, 1500), "2": ("response", digest, 1500)}
+    contents = [r.content for r in spark.read.format("binaryFile").load(path).collect()]
+    whole = next(bytes(c) for c in contents if b"page page" in c)
+    assert list(warc.parse_archive(whole))
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.parse_archive(whole.replace(b"page page", b"page pagE", 1)))  # damaged on purpose
+    empty = run_folder(spark, "test")
+    warc.write_archives(warc.page_records(pages.limit(0), "page_id", "url", "html"), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_conversations_round_trip(spark):
     template = chat_format.ChatTemplate()
     # Texts made up for the test, full of control strings.
