@@ -94,3 +94,59 @@ def test_windows_stay_one_row_each_over_many_batches(spark, data_dir, scratch):
     again = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).drop("window_hour")
     streams.merge_windows(again.drop("batch_id"), again.first().batch_id, f"{scratch}/out")
     assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == before
+
+
+def test_excursions_alert_once_over_batches_and_restarts(spark, data_dir, scratch):
+    from freightlens.operators.telemetry import breach_condition
+    from freightlens.streaming import excursions
+
+    raw = read_table(spark, str(data_dir / "sf0.01"), "telemetry_messages")
+    for start, end in (("2026-01-01", "2026-03-01"), ("2026-03-01", "2026-05-20"), ("2026-05-20", "2027-01-01")):
+        raw.where(F.col("received_at").between(start, end) & (F.col("received_at") < end)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    for _ in range(2):  # the second run finds nothing new
+        source = streams.message_stream(spark, f"{scratch}/in", files_per_trigger=1)
+        excursions.start_excursion_alerts(source, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    decoded = messages.telemetry_json_decode(raw).where("accepted AND temperature_c IS NOT NULL").withColumn("out", breach_condition(F.col("temperature_c")))
+    expected, last = [], {}
+    for r in decoded.orderBy("received_at", "timestamp", "temperature_c", F.col("shipment_id").asc_nulls_first()).collect():
+        at, outside = last.get(r.device_id, (None, False))
+        if at is None or r.timestamp > at:
+            last[r.device_id] = r.timestamp, r.out
+            if r.out != outside:
+                expected.append((r.device_id, r.timestamp, "ALERT" if r.out else "ALL_CLEAR", r.temperature_c, r.shipment_id))
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()), key=str) == sorted(expected, key=str) and expected
+
+
+def test_readings_meet_their_trips_whichever_comes_first(spark, scratch):
+    import datetime as dt
+    import json
+
+    from freightlens.schemas import SHIPMENT_EXTRACT, TELEMETRY_MESSAGES
+    from freightlens.streaming import trips
+
+    at = lambda day, hour=0: dt.datetime(2026, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    # Messages and shipments made up for the test.
+    def message(device, day, shipment):
+        body = {"device_id": device, "timestamp": at(day).isoformat(), "shipment_id": shipment, "temperature_c": 5}
+        return f"fleet/telemetry/{device}", bytearray(json.dumps(body).encode()), at(day, 1)
+
+    def shipment(name, day, delivered=None):
+        return (name, "o", "c-" + name, None, "w", "zip", None, at(day), at(day).date(), delivered, None, None, "s", at(day, 2), at(day, 1))
+
+    def add(kind, name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{kind}")
+
+    def run(now):
+        trips.tick(spark, f"{scratch}/clock", now)
+        trips.start_trip_telemetry(streams.message_stream(spark, f"{scratch}/messages"), trips.shipment_stream(spark, f"{scratch}/shipments"),
+                                   f"{scratch}/clock", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+        return sorted((r.device_id, r.timestamp.day, r.carrier_id or "") for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    add("messages", "1", [message("a", 3, "early"), message("b", 3, "late"), message("c", 3, None), message("d", 20, "early"), message("e", 3, "done")], TELEMETRY_MESSAGES)
+    add("shipments", "1", [shipment("early", 2), shipment("early", 2), shipment("done", 2, at(9).date())], SHIPMENT_EXTRACT)
+    # A reading that names no shipment doesn't wait; those whose trip may still arrive do.
+    assert run("2026-01-04 00:00:00") == [("a", 3, "c-early"), ("c", 3, "")]
+    add("shipments", "2", [shipment("late", 2)], SHIPMENT_EXTRACT)
+    assert run("2026-01-05 00:00:00") == [("a", 3, "c-early"), ("b", 3, "c-late"), ("c", 3, "")]
+    assert run("2026-06-01 00:00:00") == [("a", 3, "c-early"), ("b", 3, "c-late"), ("c", 3, ""), ("d", 20, ""), ("e", 3, "")]
