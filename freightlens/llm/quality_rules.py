@@ -28,9 +28,9 @@ STOP_WORDS = (
     "ja", "ei", "että", "oli", "yang", "dan", "untuk", "dengan", "na", "ya", "wa", "kwa", "ang", "ng", "sa", "mga",
     "an", "agus", "est", "ut",
 )
-#: Letters that none of these languages uses: where they are common, the text is in another one, and stop words say nothing.
-OTHER_LETTERS = r"[\p{L}&&[^a-zA-Z\u00AA\u00BA\u00C0-\u00C4\u00C7-\u00CF\u00D1-\u00D6\u00D9-\u00DC\u00DF-\u00E4\u00E7-\u00EF\u00F1-\u00F6\u00F9-\u00FC\u00FF\u0152\u0153]]"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Letters that none of these languages uses, from Latin Extended to the last script: where they are common, the text is in another
+#: one, and stop words say nothing.  Plain ranges, since a test for the class of letters takes Java ten times as long.
+OTHER_LETTERS = r"[\u00C5\u00D8\u00E5\u00F8\u0100-\u0151\u0154-\u1FFF\u2C00-\uFFFF]"
 
 #: name, statistic, lowest and highest accepted value (None: open).  Word lengths count only in texts with
 #: fewer than one in 200 characters from other languages' letters, stop words only in such texts of 50 words or more.
@@ -81,7 +81,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        (F.length("text") - F.length(F.translate("text", CAPITALS, ""))).cast("long").alias("n_capitals"),
+        F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count("text", F.lit(OTHER_LETTERS)).cast("long").alias("n_other_letters"),
         F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         repeated_words(F.col("words")).alias("runs"))
