@@ -24,8 +24,10 @@ from freightlens.llm.vectors import first_vectors, group_sums, integer_vectors,
 from freightlens.session import run_folder
 from freightlens.sources.store import stage
 
-#: Balls with no more points than this are not divided.
-LEAF_POINTS = 32
+#: Balls with no more points than this are not divided: comparing them takes less time than dividing them.
+LEAF_POINTS = 128
+#: Points that may become centres, compared with the others at a time.
+CENTRES_TRIED = 32
 
 
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -34,6 +36,27 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def cover(points: np.ndarray, reach: float) -> np.ndarray:
+    """For every point the row of its centre: the first one within ``reach``.
+
+    The first point without a centre becomes the next one.  Some are tried at
+    a time; of these, one that an earlier centre covers is none itself.
+    """
+    # Seen from the first point, rounding errors stay small against the reach.
+    places, left = (points - points[0]).astype(float), np.arange(len(points))
+    norms, centres = np.einsum("ij,ij->i", places, places), np.empty(len(points), np.int64)
+    while len(left):
+        some = left[:CENTRES_TRIED]
+        near = norms[left, None] + norms[some] - 2 * places[left] @ places[some].T <= reach * reach
+        np.fill_diagonal(near, True)
+        for i in range(1, len(some)):
+            near[:, i] &= not near[i, :i].any()
+        found = near.any(axis=1)
+        centres[left[found]] = some[near[found].argmax(axis=1)]
+        left = left[~found]
+    return centres
+
+
 class CoverTree:
     """Points in tree order and balls: (first point, which is the centre, end, radius rounded up, first child, end)."""
 
@@ -48,20 +71,21 @@ class CoverTree:
         centres lie more than half the parent's radius apart.
         """
         order = np.arange(len(points))
-        radius = lambda squares: int(np.ceil(np.sqrt(squares.max())))
-        balls = [[0, len(points), radius(squared_distances(points, points[:1])), 0, 0]]
+        radius = int(np.ceil(np.sqrt(squared_distances(points, points[:1]).max())))
+        balls = [[0, len(points), radius, 0, 0]]
         for ball in balls:  # grows while it is read
             at, end, size, *_ = ball
             ball[3] = ball[4] = len(balls)
             if end - at <= LEAF_POINTS or not size:
                 continue
-            left = order[at:end].copy()
-            while len(left):
-                squares = squared_distances(points[left], points[left[:1]])[:, 0]
-                near = 4 * squares <= size * size
-                order[at:at + near.sum()] = left[near]
-                balls.append([at, at := at + int(near.sum()), radius(squares[near]), 0, 0])
-                left = left[~near]
+            inside = points[order[at:end]]
+            centres = cover(inside, size / 2)
+            sorted_in = np.argsort(centres, kind="stable")
+            order[at:end] = order[at:end][sorted_in]
+            apart = inside[sorted_in] - inside[centres[sorted_in]]
+            starts = np.flatnonzero(np.diff(centres[sorted_in], prepend=-1))
+            radii = np.ceil(np.sqrt(np.maximum.reduceat(np.einsum("ij,ij->i", apart, apart), starts))).astype(int)
+            balls.extend([at + start, at + stop, size, 0, 0] for start, stop, size in zip(starts.tolist(), [*starts[1:].tolist(), end - at], radii.tolist()))
             ball[4] = len(balls)
         return cls(points[order], np.array(balls, np.int64)), order
 

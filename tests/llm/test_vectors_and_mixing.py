@@ -57,6 +57,13 @@ def test_most_points_are_settled_by_whole_balls():
     assert tree.entry_sums(entries)[:, 0].sum() == 6000 and (tree.entry_sums(entries)[:, 1:].sum(0) == points.sum(0)).all()
 
 
+def test_tree_of_near_points_far_from_the_origin():
+    points = np.random.default_rng(0).integers(0, 3, (1500, 8)) + (1 << 27) - 5
+    tree, order = vector_codes.CoverTree.build(points)
+    nearest = ((points[order][:, None] - points[:16]) ** 2).sum(-1).argmin(1)
+    assert (tree.points == points[order]).all() and (tree.nearest(points[:16]) == nearest).all()
+
+
 def test_clusters_equal_plain_lloyd(odd_vectors):
     import hashlib
 
