@@ -254,10 +254,10 @@ def cold_chain_compliance(shipments: DataFrame, readings: DataFrame) -> DataFram
     """
     limits = shipments.select("shipment_id", F.col("min_allowed").cast("double").alias("lo"), F.col("max_allowed").cast("double").alias("hi"))
     valid = readings.select("shipment_id", "device_id", F.unix_micros("timestamp").alias("at"), valid_double("temperature_c").alias("t"))
-    known = valid.where(F.col("t").isNotNull()).join(limits, "shipment_id").distinct()
-    marked = known.select("shipment_id", "device_id", "at", "t", ((F.col("t") < F.col("lo")) | (F.col("t") > F.col("hi"))).alias("outside"),
-                          F.floor(F.col("at") / F.lit(MICROS_PER_HOUR)).alias("hour"))
     hour = ["shipment_id", "device_id", "hour"]
+    known = valid.where(F.col("t").isNotNull()).join(limits, "shipment_id").withColumn("hour", F.floor(F.col("at") / F.lit(MICROS_PER_HOUR)))
+    # One exchange serves the distinct, the order in the hour and the hourly sums.
+    marked = known.repartition(*hour).distinct().withColumn("outside", (F.col("t") < F.col("lo")) | (F.col("t") > F.col("hi")))
     until = F.lead("at").over(Window.partitionBy(*hour).orderBy("at")) - F.col("at")
     hours = marked.withColumn("lasts", F.when(F.col("outside"), until)).groupBy(*hour).agg(
         F.count(F.lit(1)).alias("readings"), F.count_if("outside").alias("breaches"), F.sum("lasts").alias("lasts"),

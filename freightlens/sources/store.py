@@ -168,35 +168,42 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: Se
         candidates = latest
     merged = candidates.groupBy(key, BUCKET_COLUMN).agg(F.max_by(F.struct(*rest), order_col).alias("_r"))
     merged = merged.select(key, *[F.col("_r")[c].alias(c) for c in rest], BUCKET_COLUMN)
-    _replace_partitions(stage(spark, merged, staging), path, BUCKET_COLUMN, key)
+    _replace_partitions(stage(spark, merged, staging), path, [BUCKET_COLUMN], key)
 
 
-def _replace_partitions(rows: DataFrame, path: str, partition_by: str, *keys: str) -> None:
+def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], *keys: str) -> None:
     """Write stored rows in place of the partitions that they belong to.
 
     By ranges of partition and key, so that each task writes few folders and
     a heavy partition still spreads over several tasks.
     """
-    rows.repartitionByRange(partition_by, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    rows.repartitionByRange(*partition_by, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def merge_by_period(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], order: str, period: str, staging: str) -> None:
-    """Merge ``batch`` into a table partitioned by ``period``, a column that follows from the keys.
+def merge_by_period(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], order: str, periods: Sequence[str], staging: str) -> None:
+    """Merge ``batch`` into a table partitioned by ``periods``, columns that follow from the keys, such as day and hour.
 
     The row with the greatest ``order`` stays of each key, so merging a batch
-    again changes nothing.  Only the periods in the batch are read and written.
+    again changes nothing.  Only the periods in the batch are read and
+    written, and of the table's folders only those of the first period (the
+    days) are looked at, however many there are.
     """
     rows = batch = stage(spark, batch, staging)
     exists = table_exists(spark, path)
     if exists and batch.isEmpty():
         return
     if exists:
-        rows = only_partitions(spark.read.parquet(path), period, batch).select(*batch.columns).unionByName(batch)
-    rest = [c for c in batch.columns if c not in (*keys, period)]
-    merged = rows.groupBy(*keys, period).agg(F.max_by(F.struct(*rest), order).alias("_r"))
-    merged = merged.select(*keys, *[F.col("_r")[c].alias(c) for c in rest], period)
+        period = F.concat_ws("/", *periods)
+        touched = batch.select(F.col(periods[0]).cast("string"), period).distinct().collect()
+        folders = [folder for folder in sorted({f"{path}/{periods[0]}={first}" for first, _ in touched}) if table_exists(spark, folder)]
+        if folders:
+            stored = spark.read.schema(batch.schema).option("basePath", path).parquet(*folders)
+            rows = stored.where(period.isin([name for _, name in touched])).unionByName(batch)
+    rest = [c for c in batch.columns if c not in (*keys, *periods)]
+    merged = rows.groupBy(*keys, *periods).agg(F.max_by(F.struct(*rest), order).alias("_r"))
+    merged = merged.select(*keys, *[F.col("_r")[c].alias(c) for c in rest], *periods)
     # Rows that come from the table itself are stored elsewhere before their folders are replaced.
-    _replace_partitions(stage(spark, merged, staging) if exists else merged, path, period, *keys)
+    _replace_partitions(stage(spark, merged, staging) if exists else merged, path, periods, *keys)
 
 
 def stage(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:

@@ -22,7 +22,7 @@ from freightlens.schemas import TELEMETRY_MESSAGES
 from freightlens.sources import store
 
 WINDOW_TABLE = "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, " + "".join(
-    f"{m}_{s} DOUBLE, " for m in WINDOW_METRICS for s in ("mean", "min", "max")) + "shock_g_max DOUBLE, batch_id LONG, window_hour STRING"
+    f"{m}_{s} DOUBLE, " for m in WINDOW_METRICS for s in ("mean", "min", "max")) + "shock_g_max DOUBLE, batch_id LONG, window_day DATE, window_hour INT"
 INGESTED = ("topic STRING, received_at TIMESTAMP, reason STRING, device_id STRING, shipment_id STRING, timestamp TIMESTAMP, "
             + "".join(f"{m} DOUBLE, " for m in messages.METRICS) + "accepted BOOLEAN, received_date DATE")
 WATERMARK = "10 minutes"
@@ -104,10 +104,10 @@ def window_aggregates(readings: DataFrame, watermark: str = WATERMARK, width: st
 def merge_windows(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Put the windows that a micro-batch updated in place of their earlier rows."""
     spark = batch.sparkSession
-    hour = F.date_format(utc_wall_clock("window_start"), "yyyy-MM-dd-HH")
-    rows = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "window_hour": hour})
+    rows = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "window_day": utc_date("window_start"),
+                              "window_hour": F.hour(utc_wall_clock("window_start"))})
     with store.staging_folder(spark, sink) as staging:
-        store.merge_by_period(spark, rows, sink, ["device_id", "window_start"], "batch_id", "window_hour", staging)
+        store.merge_by_period(spark, rows, sink, ["device_id", "window_start"], "batch_id", ["window_day", "window_hour"], staging)
 
 
 def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
@@ -115,7 +115,7 @@ def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, avail
 
     Update mode emits a window whenever it changes, and the watermark lets
     the state of closed windows go, so state stays bounded however long the
-    stream runs.  The table is partitioned by hour; a batch rewrites the hours
+    stream runs.  The table is partitioned by day and hour; a batch rewrites the hours
     of its windows only, and reading it costs no more after many batches.
     """
     readings = messages.accepted_readings(messages.telemetry_json_decode(stream))
@@ -127,4 +127,4 @@ def start_window_aggregates(stream: DataFrame, sink: str, checkpoint: str, avail
 
 def read_windows(spark: SparkSession, sink: str) -> DataFrame:
     """The current value of every window."""
-    return spark.read.schema(WINDOW_TABLE).parquet(sink).drop("batch_id", "window_hour")
+    return spark.read.schema(WINDOW_TABLE).parquet(sink).drop("batch_id", "window_day", "window_hour")

@@ -91,7 +91,7 @@ def test_windows_stay_one_row_each_over_many_batches(spark, data_dir, scratch):
     assert stored.select("batch_id").distinct().count() > 1
     assert stored.count() == stored.select("device_id", "window_start").distinct().count() == streams.read_windows(spark, f"{scratch}/out").count()
     before = sorted(map(str, stored.collect()))
-    again = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).drop("window_hour")
+    again = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).drop("window_day", "window_hour")
     streams.merge_windows(again.drop("batch_id"), again.first().batch_id, f"{scratch}/out")
     assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == before
 
